@@ -93,7 +93,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return root.rstrip("/")
+    return as_uri(root.rstrip("/"))
+
+
+def as_uri(path: str) -> str:
+    """A path in a form both Spark and ``pyarrow.fs`` accept."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    return path
 
 
 def stamp() -> str:
