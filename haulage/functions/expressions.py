@@ -158,6 +158,11 @@ def parse_admission_time(text: Column | str) -> Column:
     )
 
 
+def previous_day_label(today: Column | str) -> Column:
+    """The day before ``today`` as 'dd.MM.yyyy' (report and file labels)."""
+    return F.date_format(F.date_sub(col(today), 1), "dd.MM.yyyy")
+
+
 def window_start(ts: Column | str, minutes: int) -> Column:
     """Start of the ``minutes``-long tumbling window holding ``ts``."""
     return F.window(col(ts), f"{minutes} minutes").start.cast("timestamp_ntz")

@@ -145,6 +145,25 @@ def drilldown_records(drilldown: DataFrame) -> DataFrame:
     return drilldown.select("view", to_record(*DRILLDOWN_COLUMNS[1:]).alias("record"))
 
 
+# Column titles shown on the dashboard tables.
+DISPLAY_NAMES = {
+    "load_nr": "Load number", "route": "Route", "date_departure": "Departure date",
+    "date_planned": "Planned date", "vehicle_count": "Cars", "registration": "Registration",
+    "date_from": "Available from",
+}
+
+
+def for_display(rows: DataFrame, names: dict[str, str] = DISPLAY_NAMES) -> DataFrame:
+    """Rename columns to their display titles (columns not present are ignored)."""
+    return rows.withColumnsRenamed({k: v for k, v in names.items() if k in rows.columns})
+
+
+def sort_view(rows: DataFrame, column: str, descending: bool = False) -> DataFrame:
+    """Order a view by the column the viewer picked; NULLs go last either way."""
+    c = F.col(column)
+    return rows.orderBy(c.desc_nulls_last() if descending else c.asc_nulls_last())
+
+
 def lot_vehicle_counts(lot: DataFrame, lot_vehicle: DataFrame) -> DataFrame:
     """Per lot: carried cars (rows), distinct VINs and whether the lot is open."""
     per_lot = lot_vehicle.groupBy("lot_id").agg(
