@@ -63,7 +63,7 @@ def approx_heavy_plates(sighting: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_monthly_active_customers(sales_order: DataFrame, invoice_line: DataFrame, ref_code: DataFrame,
-                                    rsd: float = 0.005) -> DataFrame:
+                                    rsd: float = 0.007) -> DataFrame:
     """Estimated distinct invoiced customers per month and direction group."""
     lines = priced_lines(invoice_line, ref_code).join(dated_orders(sales_order), "order_id")
     return lines.groupBy("month", "direction_group").agg(

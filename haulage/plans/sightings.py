@@ -174,22 +174,48 @@ LEAD_COLUMNS = [
 ]
 
 
-def enrich_sightings(sighting: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Decode border and plate country, attach the plate profiles and segment."""
-    decoded = decode_border(sighting).withColumn("plate_country", plate_country("plate"))
-    joined = decoded.join(profiles, decoded["plate"] == profiles["profile_plate"], "left")
-    return segment(joined).select(*LEAD_COLUMNS)
+def label_profiles(profiles: DataFrame, plates: DataFrame | None = None) -> DataFrame:
+    """Attach plate country and the lead labels to every profile row.
+
+    Everything the labels depend on is per plate (and per match
+    combination), so they are computed here once instead of once per
+    sighting. With ``plates`` (distinct plates in column ``plate``), each of
+    those plates gets a row even when no source knows it.
+    """
+    if plates is not None:
+        keys = plates.select(F.col("plate").alias("_key"))
+        profiles = keys.join(profiles, keys["_key"] == profiles["profile_plate"], "left") \
+            .drop("profile_plate").withColumnRenamed("_key", "profile_plate")
+    return segment(profiles).withColumn("plate_country", plate_country("profile_plate"))
+
+
+# Labels of a sighting whose plate no source knows.
+UNKNOWN_PLATE_LABELS = {"is_our_order": "NO", "info_type": "No info", "lead_group": "no_info_clients"}
+
+
+def enrich_sightings(sighting: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Decode the border and attach the labelled plate profiles to every
+    sighting (one row per profile row of its plate). Sightings whose plate
+    has no profile row get the no-information labels, and their plate
+    country is classified on the spot."""
+    decoded = decode_border(sighting)
+    joined = decoded.join(labelled, decoded["plate"] == labelled["profile_plate"], "left")
+    filled = joined.withColumns({
+        "plate_country": F.coalesce(F.col("plate_country"), plate_country("plate")),
+        **{c: F.coalesce(F.col(c), F.lit(v)) for c, v in UNKNOWN_PLATE_LABELS.items()},
+    })
+    return filled.select(*LEAD_COLUMNS)
 
 
 def lead_profiles(t: Tables, sighting: DataFrame | None = None, as_of: str = RECENT_AS_OF) -> DataFrame:
-    """Per-plate profiles of every plate in ``sighting`` (default: the table)."""
+    """Labelled profiles of every distinct plate in ``sighting`` (default: the table)."""
     s = t.sighting if sighting is None else sighting
     recent = recent_plate_orders(s, t.sales_order, t.invoice_line, t.transport_line, t.partner,
                                  t.ref_code, as_of=as_of)
     parties = transport_line_parties(s, t.transport_line, t.partner)
     registry = t.external_registry.select("db_plate_number", "db", "listed_on")
     last = last_order_per_plate(s, t.sales_order, t.transport_line, t.partner)
-    return plate_profiles(recent, parties, registry, last)
+    return label_profiles(plate_profiles(recent, parties, registry, last), sighted_plates(s))
 
 
 def sighting_lead_segmentation(t: Tables, as_of: str = RECENT_AS_OF) -> DataFrame:

@@ -27,6 +27,8 @@ from haulage.operators.reshape import column_widths, interleaved_pivot
 from haulage.sources.tables import Tables
 
 TURNOVER_SINCE = "2024-01-01 00:00:00"
+# Months shown by the wide report (the reporting year after TURNOVER_SINCE).
+REPORT_FIRST_MONTH, REPORT_LAST_MONTH = "2024-01", "2024-12"
 
 MONTHLY_TURNOVER_COLUMNS = [
     "sales_depart", "manager", "customer_name", "direction_group", "month",
@@ -107,6 +109,17 @@ def monthly_turnover(sales_order: DataFrame, invoice_line: DataFrame, partner: D
     )
 
 
+def month_range(first: str, last: str) -> list[str]:
+    """Every 'yyyy-MM' month from ``first`` to ``last`` inclusive."""
+    y, m = map(int, first.split("-"))
+    end = tuple(map(int, last.split("-")))
+    out = []
+    while (y, m) <= end:
+        out.append(f"{y:04d}-{m:02d}")
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
 def report_months(monthly: DataFrame) -> list[str]:
     """The distinct months of a turnover result, ascending (one small job)."""
     return [r[0] for r in monthly.select("month").distinct().orderBy("month").collect()]
@@ -316,7 +329,10 @@ def monthly_turnover_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def turnover_pivot_query(spark: SparkSession, base: str) -> DataFrame:
-    return turnover_pivot(monthly_turnover_query(spark, base))
+    """The wide report over the fixed reporting months (the same columns
+    whatever months hold sales)."""
+    return turnover_pivot(monthly_turnover_query(spark, base),
+                          months=month_range(REPORT_FIRST_MONTH, REPORT_LAST_MONTH))
 
 
 def report_column_widths_query(spark: SparkSession, base: str) -> DataFrame:

@@ -128,7 +128,7 @@ def test_fan_out_multiplies_matches(spark):
     registry = spark.createDataFrame([("P1", "a", None), ("P1", "b", None), ("P1", "c", None), ("P9", "d", None)],
                                      "db_plate_number string, db string, listed_on date")
     last = spark.createDataFrame([], "last_order_truck_plate string, last_order_id bigint, order_done_time timestamp_ntz, last_order_payer string, last_order_payer_contract bigint, truck_total_orders bigint")
-    prof = si.plate_profiles(recent, parties, registry, last)
+    prof = si.label_profiles(si.plate_profiles(recent, parties, registry, last))
     sightings = spark.createDataFrame(
         [("P1", "https://x/9103", None, None, 1, "truck"), ("P9", "https://x/72", None, None, 2, "truck"),
          ("P5", None, None, None, 3, "truck"), (None, "https://x/9103/", None, None, 4, "truck")],

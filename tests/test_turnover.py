@@ -15,3 +15,62 @@ from tests.helpers import assert_same_rows
 ])
 def test_matches_reference_sql(spark, sf001, duck_sf001, query, sql):
     assert_same_rows(query(spark, sf001), duck_sf001, sql)
+
+
+def test_pivot_matches_long_totals(spark, sf001):
+    from pyspark.sql import functions as F
+    monthly = tv.monthly_turnover_query(spark, sf001)
+    months = tv.month_range(tv.REPORT_FIRST_MONTH, tv.REPORT_LAST_MONTH)
+    wide = tv.turnover_pivot(monthly, months=months, formatted=False)
+    long_total = monthly.dropna(subset=tv.PIVOT_KEYS).agg(F.sum("monthly_total")).first()[0]
+    wide_total = wide.select(sum(F.col(f"`monthly_total_{m}`") for m in months).alias("t")) \
+        .agg(F.sum("t")).first()[0]
+    assert float(wide_total) == pytest.approx(float(long_total))
+    assert wide.count() == monthly.dropna(subset=tv.PIVOT_KEYS).select(*tv.PIVOT_KEYS).distinct().count()
+
+
+def test_pivot_formats_and_fills(spark):
+    from decimal import Decimal
+    rows = [("D", "M", "C", "T1", "2024-01", Decimal("1000.00"), None, 0.0, None),
+            ("D", "M", "C", "T1", "2024-03", Decimal("1500.00"), Decimal("1000.00"), 0.5, Decimal("500.00")),
+            ("D", None, "C", "T1", "2024-01", Decimal("7.00"), None, 0.0, None)]
+    schema = ("sales_depart string, manager string, customer_name string, direction_group string, month string, "
+              "monthly_total decimal(28,2), previous_month_total decimal(28,2), percentage_change double, "
+              "amount_change decimal(29,2)")
+    wide = tv.turnover_pivot(spark.createDataFrame(rows, schema), months=["2024-01", "2024-02", "2024-03"])
+    out = wide.collect()
+    assert len(out) == 1
+    assert list(out[0])[4:] == ["€1,000.00", "€0.00", "0.00%", "€1,500.00", "50.00%"]
+    assert wide.columns[4:] == ["monthly_total_2024-01", "monthly_total_2024-02", "percentage_change_2024-02",
+                                "monthly_total_2024-03", "percentage_change_2024-03"]
+
+
+def test_widths_of_empty_report(spark):
+    from haulage.operators.reshape import column_widths
+    empty = spark.createDataFrame([], "ab string, `monthly_total_2024-01` string")
+    got = {r.column_name: r.width for r in column_widths(empty).collect()}
+    assert got == {"ab": 4, "monthly_total_2024-01": 23}
+
+
+def test_widths_count_code_points(spark):
+    from haulage.operators.reshape import column_widths
+    df = spark.createDataFrame([("€1,000.00",), ("  a b  ",)], "v string")
+    assert column_widths(df).first().width == 11
+
+
+def test_report_has_27_columns(spark, sf0001):
+    assert tv.report_column_widths_query(spark, sf0001).count() == 27
+
+
+def test_change_measures(spark):
+    from decimal import Decimal
+    from haulage.functions.expressions import amount_change, percentage_change
+    cases = [(None, 100, 1.0, None), (None, 0, 0.0, None), (None, -50, None, None), (0, 100, 1.0, None),
+             (0, -50, None, None), (100, 150, 0.5, 50), (100, 0, -1.0, -100), (100, -50, -1.5, -150),
+             (-100, 50, -1.5, 150)]
+    df = spark.createDataFrame([(None if p is None else Decimal(p), Decimal(c)) for p, c, _, _ in cases],
+                               "prev decimal(28,2), cur decimal(28,2)")
+    got = df.select(percentage_change("cur", "prev").alias("p"), amount_change("cur", "prev").alias("a")).collect()
+    for (p, c, wp, wa), r in zip(cases, got):
+        assert r.p == wp, (p, c)
+        assert (None if r.a is None else int(r.a)) == wa, (p, c)
