@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.functions.expressions import hours_between, month_key
+from haulage.operators.quantiles import exact_rank_value, lower_median_rank
 from haulage.operators.relational import codes, current_orders
 from haulage.sources.tables import SCHEMAS, Tables
 
@@ -117,12 +118,16 @@ def order_hours(sales_order: DataFrame) -> DataFrame:
 def turnaround_by_border(sales_order: DataFrame) -> DataFrame:
     """Hours from request to completion per border crossing: count, mean,
     lower median (the value at position ceil(n/2)) and maximum."""
-    return order_hours(sales_order).groupBy("border_crossing_id").agg(
+    hours = order_hours(sales_order)
+    stats = hours.groupBy("border_crossing_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.avg("hours").alias("mean_hours"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").cast("double").alias("median_hours"),
         F.max("hours").alias("max_hours"),
     )
+    median = exact_rank_value(hours, ["border_crossing_id"], "hours", lower_median_rank, 0.5) \
+        .select(F.col("border_crossing_id").alias("_bc"), F.col("rank_value").alias("median_hours"))
+    return stats.join(median, stats["border_crossing_id"].eqNullSafe(median["_bc"]), "left").select(
+        "border_crossing_id", "orders", "mean_hours", "median_hours", "max_hours")
 
 
 def work_order_service_summary(work_order: DataFrame, sales_order: DataFrame) -> DataFrame:
