@@ -55,16 +55,26 @@ def write_csv(df: DataFrame, path: str, **options) -> None:
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] | str,
-                     fmt: str = "parquet") -> None:
+                     fmt: str = "parquet", files_per_partition: int | None = None,
+                     max_records_per_file: int = 5_000_000) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the
     partitions present in ``df`` (dynamic partition overwrite).
 
     Rerunning a job for some months or days therefore rewrites exactly
-    those and leaves the rest of the table alone.
+    those and leaves the rest of the table alone. Without
+    ``files_per_partition`` every task writes its own rows (no extra
+    shuffle; a partition value may get one file per task). With it, rows
+    are first shuffled on the partition columns plus a hash spread of that
+    many buckets, so one large day or month is still written by several
+    tasks. Files are capped at ``max_records_per_file`` rows.
     """
     cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-    (df.repartition(*cols).write.mode("overwrite")
+    if files_per_partition:
+        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+        df = df.repartition(*[F.col(c) for c in cols], spread)
+    (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
+       .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*cols).format(fmt).save(path))
 
 

@@ -165,3 +165,18 @@ def test_lead_segmentation_labels_cover_data(spark, sf001):
     assert leads.count() >= sightings
     groups = {r.lead_group for r in leads.select("lead_group").distinct().collect()}
     assert {"current_clients", "no_info_clients"} <= groups
+
+
+def test_ingest_write_is_idempotent(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/sighting.parquet")
+    clean, rejected = si.ingest_sightings(raw)
+    clean_path, bad_path = f"{scratch}/clean", f"{scratch}/bad"
+    si.write_ingested(clean, rejected, clean_path, bad_path)
+    first = spark.read.parquet(clean_path).count()
+    si.write_ingested(clean, rejected, clean_path, bad_path)
+    assert spark.read.parquet(clean_path).count() == first == clean.count()
+    reasons = {r.reject_reason for r in spark.read.parquet(bad_path).select("reject_reason").distinct().collect()}
+    assert reasons <= {"missing plate", "missing url"} and reasons
+    total = raw.count()
+    copies = spark.read.parquet(clean_path).agg(F.sum("copies")).first()[0]
+    assert copies + rejected.count() == total
