@@ -112,13 +112,21 @@ def collect_attachments(spark: SparkSession, manifest: DataFrame, store: str, ta
 
         dst_fs, dst_root = pafs.FileSystem.from_uri(target_uri)
         dst_fs.create_dir(dst_root, recursive=True)
+        source_fs = {}
         for pdf in batches:
             saved = []
             for src, name in zip(pdf["path"], pdf["final_name"]):
                 if src is None or name is None or pd.isna(src) or pd.isna(name):
                     saved.append(None)
                     continue
-                src_fs, src_path = pafs.FileSystem.from_uri(src)
+                scheme = src.split(":", 1)[0]
+                if scheme not in source_fs:
+                    source_fs[scheme] = pafs.FileSystem.from_uri(src)[0]
+                src_fs = source_fs[scheme]
+                if scheme == "file":
+                    src_path = "/" + src[len("file:"):].lstrip("/")
+                else:
+                    src_path = pafs.FileSystem.from_uri(src)[1]
                 safe = str(name).replace("/", "_")
                 with src_fs.open_input_stream(src_path) as fin, \
                         dst_fs.open_output_stream(f"{dst_root}/{safe}") as fout:

@@ -160,7 +160,7 @@ def write_backfill(spark: SparkSession, backfill: DataFrame, path: str, ledger_p
     """Write the backfill partitioned by report_day (replacing only the days
     it holds) and append one ledger row per day written."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    write_partitions(backfill, path, "report_day")
+    write_partitions(backfill, path, "report_day", files_per_partition=1)
     days = backfill.select("report_day").distinct()
     rows = days.select(
         ntz_literal(started).alias("started_at"), F.lit(1).alias("succeeded"),
