@@ -30,9 +30,29 @@ def current_state(extract: DataFrame, key: str = "id", version: str = "write_dat
     return latest_per_key(extract, key, F.col(version).desc())
 
 
-def current_orders(sales_order: DataFrame) -> DataFrame:
-    """Current state of the order extract: per id, the row with the greatest write_date."""
-    return current_state(sales_order, "id", "write_date")
+def current_state_where(extract: DataFrame, predicate: Column, key: str = "id",
+                        version: str = "write_date") -> DataFrame:
+    """Current rows that satisfy ``predicate``, without ranking every key.
+
+    A key whose current row satisfies the predicate has at least one row
+    that does, so the keys are first narrowed with the predicate (which
+    reaches the Parquet scan), only those keys' versions are ranked, and
+    the predicate is applied again to their current rows. For a selective
+    predicate this shuffles a small fraction of the extract instead of all
+    of it; the result equals ``current_state(extract).where(predicate)``.
+    """
+    candidates = extract.where(predicate).select(F.col(key).alias("_candidate")).distinct()
+    versions = extract.join(candidates, F.col(key) == F.col("_candidate"), "left_semi")
+    return current_state(versions, key, version).where(predicate)
+
+
+def current_orders(sales_order: DataFrame, where: Column | None = None) -> DataFrame:
+    """Current state of the order extract: per id, the row with the greatest
+    write_date; with ``where``, only current rows satisfying it (computed
+    from the matching ids only)."""
+    if where is None:
+        return current_state(sales_order, "id", "write_date")
+    return current_state_where(sales_order, where, "id", "write_date")
 
 
 def codes(ref_code: DataFrame, domain: str, id_as: str = "id", **columns: str) -> DataFrame:

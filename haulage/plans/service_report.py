@@ -97,11 +97,11 @@ def daily_service_report(t: Tables, email: str = REPORT_EMAIL, today: dt.date =
     """Orders of ``email`` finished on the local day before ``today``, one
     row per allowed work order, sorted by local finish time and name."""
     start, end = local_day_bounds_utc(today - dt.timedelta(days=1), zone)
-    orders = current_orders(t.sales_order).where(
+    orders = current_orders(t.sales_order, where=(
         (F.col("email") == F.lit(email))
         & (F.col("order_done_time") > ntz_literal(start))
         & (F.col("order_done_time") < ntz_literal(end))
-    )
+    ))
     return report_rows(orders, t, zone, allowed_reasons).orderBy("order_done_time", "name")
 
 
@@ -112,9 +112,9 @@ def service_report_backfill(t: Tables, email: str = REPORT_EMAIL, zone: str = RE
     An order finished exactly at local midnight is in no day's report, so
     it is left out here too.
     """
-    orders = current_orders(t.sales_order).where(
+    orders = current_orders(t.sales_order, where=(
         (F.col("email") == F.lit(email)) & F.col("order_done_time").isNotNull()
-    )
+    ))
     local = to_local_time("order_done_time", zone)
     orders = orders.where(local != F.to_date(local).cast("timestamp_ntz"))
     rows = report_rows(orders, t, zone, allowed_reasons)

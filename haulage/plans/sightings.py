@@ -77,7 +77,7 @@ def recent_plate_orders(sighting: DataFrame, sales_order: DataFrame, invoice_lin
     """Latest request date of recent orders in one direction, per sighted
     plate, carrier name and the order's customer name."""
     since = ntz_literal(as_of) - F.make_dt_interval(F.lit(days))
-    orders = current_orders(sales_order).where(F.col("date_of_request") > since)
+    orders = current_orders(sales_order, where=F.col("date_of_request") > since)
     directions = codes(ref_code, "direction_group", "product_direction_id", direction_name="name") \
         .where(F.col("direction_name") == F.lit(direction))
     in_direction = invoice_line.join(directions, "product_direction_id", "left_semi").select("order_id")
@@ -115,9 +115,9 @@ def last_order_per_plate(sighting: DataFrame, sales_order: DataFrame, transport_
                          partner: DataFrame, stages: tuple[int, ...] = COMPLETED_STAGES) -> DataFrame:
     """Per sighted plate: its highest-id order in the given stages, that
     order's payer and contract, and the order count of its transport line."""
-    orders = current_orders(sales_order).where(
+    orders = current_orders(sales_order, where=(
         F.col("stage_id").isin(*stages) & F.col("truck_plate_number_id").isNotNull()
-    )
+    ))
     line_orders = orders.groupBy("truck_plate_number_id").agg(
         F.count_distinct("id").alias("truck_total_orders"))
     lines = transport_line.select(F.col("id").alias("truck_plate_number_id"), "plate_number")

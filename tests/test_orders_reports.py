@@ -116,3 +116,21 @@ def test_cancellation_model_beats_base_rate_on_held_out(spark, sf001):
                     for r, p in zip(scored, ps)) / len(scored)
 
     assert logloss([r.p for r in scored]) <= logloss([base] * len(scored)) + 0.01
+
+
+def test_current_state_where_equals_filter_after_state(spark, sf001):
+    from haulage.operators.relational import current_orders
+    so = spark.read.parquet(f"{sf001}/sales_order.parquet")
+    for pred in [F.col("stage_id").isin(4, 5, 6), F.col("cmr_qty") > 0, F.col("email").isNull()]:
+        a = sorted(map(tuple, current_orders(so, where=pred).collect()), key=repr)
+        b = sorted(map(tuple, current_orders(so).where(pred).collect()), key=repr)
+        assert a == b
+
+
+def test_current_state_where_ignores_matching_old_versions(spark):
+    from haulage.operators.relational import current_orders
+    rows = spark.createDataFrame(
+        [(1, 4, "2024-01-01"), (1, 7, "2024-02-01"), (2, 7, "2024-01-01"), (2, 4, "2024-02-01")],
+        "id bigint, stage_id bigint, write_date string").withColumn("write_date", F.col("write_date").cast("timestamp_ntz"))
+    got = [r.id for r in current_orders(rows, where=F.col("stage_id") == 4).collect()]
+    assert got == [2]
