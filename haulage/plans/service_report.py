@@ -52,7 +52,11 @@ def report_rows(orders: DataFrame, t: Tables, zone: str = REPORT_ZONE,
     """One row per allowed work order of the given orders (an order without
     work orders gives one row). The cancel filter runs after the join, so
     an order whose work orders are all disallowed disappears."""
-    wo = t.work_order.select(
+    # Only the work orders of the selected orders: a semi-join against the
+    # (small) order ids filters the work-order scan before anything shuffles.
+    wanted = orders.select(F.col("id").alias("_order"))
+    work = t.work_order.join(wanted, F.col("order_funnel_id") == F.col("_order"), "left_semi")
+    wo = work.select(
         F.col("order_funnel_id").alias("id"), F.col("id").alias("work_order_id"),
         F.col("name").alias("service"), "lrn_number", "mrn_number", "service_code", "cargo_value",
         F.col("warranty_eur").alias("warranty"), F.col("codes_qty").alias("number_of_codes"),

@@ -80,8 +80,12 @@ def recent_plate_orders(sighting: DataFrame, sales_order: DataFrame, invoice_lin
     orders = current_orders(sales_order, where=F.col("date_of_request") > since)
     directions = codes(ref_code, "direction_group", "product_direction_id", direction_name="name") \
         .where(F.col("direction_name") == F.lit(direction))
-    in_direction = invoice_line.join(directions, "product_direction_id", "left_semi").select("order_id")
-    orders = orders.join(in_direction, orders["id"] == in_direction["order_id"], "left_semi")
+    # Lines are narrowed to the recent orders first (a small key set that can
+    # be broadcast), so the invoice-line scan is filtered before any shuffle.
+    recent_ids = orders.select(F.col("id").alias("order_id"))
+    in_direction = invoice_line.join(directions, "product_direction_id", "left_semi") \
+        .join(recent_ids, "order_id", "left_semi").select(F.col("order_id").alias("_eu_order"))
+    orders = orders.join(in_direction, F.col("id") == F.col("_eu_order"), "left_semi")
     lines = transport_line.select(F.col("id").alias("truck_plate_number_id"), "plate_number")
     plated = _on_sighted(orders.join(lines, "truck_plate_number_id"), "plate_number", sighting)
     carriers = partner.select(F.col("id").alias("carrier_id"), F.col("name").alias("order_carrier"))
