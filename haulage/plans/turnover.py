@@ -120,6 +120,14 @@ def month_range(first: str, last: str) -> list[str]:
     return out
 
 
+def write_monthly_turnover(monthly: DataFrame, path: str) -> None:
+    """Store the monthly turnover partitioned by month; a rerun replaces
+    only the months it recomputed."""
+    from haulage.sources.io import write_partitions
+
+    write_partitions(monthly, path, "month")
+
+
 def report_months(monthly: DataFrame) -> list[str]:
     """The distinct months of a turnover result, ascending (one small job)."""
     return [r[0] for r in monthly.select("month").distinct().orderBy("month").collect()]

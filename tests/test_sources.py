@@ -78,3 +78,13 @@ def test_sort_view_and_display_names(spark, sf001):
 def test_previous_day_label(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 1),)], "d date")
     assert df.select(previous_day_label("d")).first()[0] == "29.02.2024"
+
+
+def test_cli_lists_and_runs(spark, sf0001, scratch, capsys):
+    from haulage import cli
+    assert cli.main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "monthly_turnover" in listed and "sighting_lead_segmentation" in listed
+    out = os.path.join(scratch, "cli-out")
+    assert cli.main(["carrier_fleet", "--tables", sf0001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == pa.carrier_fleet_query(spark, sf0001).count()
