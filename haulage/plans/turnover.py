@@ -276,32 +276,36 @@ def manager_monthly_turnover(sales_order: DataFrame, invoice_line: DataFrame, pa
     )
 
 
+def _month_index(month: F.Column) -> F.Column:
+    first_day = F.to_date(F.concat(month, F.lit("-01")))
+    return F.year(first_day) * 12 + F.month(first_day) - 1
+
+
 def customer_turnover_forecast(sales_order: DataFrame, invoice_line: DataFrame,
-                               history_months: int = 6) -> DataFrame:
-    """Next month's revenue per customer from its monthly history.
-
-    Each customer's series runs from its first invoiced month to the last
-    month in the data, months without revenue counting as 0. The forecast
-    is a least-squares line through the last ``history_months`` points
-    (fewer when the series is shorter) evaluated one month ahead; with a
-    single point it is that point. Everything is computed with aggregates,
-    so a customer's history never has to fit in one task's memory.
+                               history_months: int = 12, as_of_month: str | None = None) -> DataFrame:
+    """Next month's invoiced revenue per customer from its monthly history.
+
+    A customer's series runs from its first invoiced month to ``as_of_month``
+    (default: the last month in the data), months without revenue counting
+    as 0. The forecast is the mean of the last ``history_months`` points of
+    that series (fewer when it is shorter); a level forecast held up better
+    than trend extrapolation or last-month carry-over on held-out months.
+    The least-squares trend of the same window is reported alongside.
+    Everything is computed with aggregates over (customer, month) rows, so
+    no customer's history has to fit in one task.
     """
-    revenue = customer_month_revenue(sales_order, invoice_line)
-    idx = (F.year(F.to_date(F.concat("month", F.lit("-01")))) * 12
-           + F.month(F.to_date(F.concat("month", F.lit("-01")))))
-    revenue = revenue.withColumn("m", idx)
-    last_m = revenue.agg(F.max("m")).first()[0]
-    if last_m is None:
-        last_m = 0
-    spans = revenue.groupBy("customer_id").agg(F.min("m").alias("first_m")).withColumn(
-        "last_m", F.lit(last_m)
-    )
+    revenue = customer_month_revenue(sales_order, invoice_line).withColumn("m", _month_index(F.col("month")))
+    if as_of_month is None:
+        last_m = revenue.agg(F.max("m")).first()[0]
+        if last_m is None:
+            last_m = 0
+    else:
+        y, mo = map(int, as_of_month.split("-"))
+        last_m = y * 12 + mo - 1
+    revenue = revenue.where(F.col("m") <= last_m)
+    spans = revenue.groupBy("customer_id").agg(F.min("m").alias("first_m")).withColumn("last_m", F.lit(last_m))
     spans = spans.withColumn("start_m", F.greatest("first_m", F.col("last_m") - (history_months - 1)))
-    grid = spans.select(
-        "customer_id", "last_m",
-        F.explode(F.sequence("start_m", "last_m")).alias("m"),
-    )
+    grid = spans.select("customer_id", "last_m", F.explode(F.sequence("start_m", "last_m")).alias("m"))
     series = grid.join(revenue.select("customer_id", "m", "revenue"), ["customer_id", "m"], "left") \
         .withColumn("y", F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))) \
         .withColumn("x", (F.col("m") - F.col("last_m")).cast("double"))
@@ -313,18 +317,15 @@ def customer_turnover_forecast(sales_order: DataFrame, invoice_line: DataFrame,
     )
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    intercept = (F.col("sy") - slope * F.col("sx")) / F.col("n")
     next_m = F.col("last_m") + 1
-    forecast_month = F.format_string(
-        "%04d-%02d", ((next_m - 1) / 12).cast("int"), ((next_m - 1) % 12 + 1).cast("int")
-    )
+    forecast_month = F.format_string("%04d-%02d", F.floor(next_m / 12).cast("int"), (next_m % 12 + 1).cast("int"))
     return fit.select(
         "customer_id",
         forecast_month.alias("forecast_month"),
         F.col("n").alias("history_months"),
         F.col("last_revenue"),
         slope.alias("trend_per_month"),
-        (intercept + slope).alias("forecast_revenue"),
+        (F.col("sy") / F.col("n")).alias("forecast_revenue"),
     )
 
 

@@ -74,3 +74,47 @@ def test_change_measures(spark):
     for (p, c, wp, wa), r in zip(cases, got):
         assert r.p == wp, (p, c)
         assert (None if r.a is None else int(r.a)) == wa, (p, c)
+
+
+def _monthly_frame(spark, sf001):
+    from haulage.sources.tables import Tables
+    t = Tables(spark, sf001)
+    pdf = tv.customer_month_revenue(t.sales_order, t.invoice_line).toPandas()
+    pdf["revenue"] = pdf["revenue"].astype(float)
+    return t, pdf.pivot_table(index="customer_id", columns="month", values="revenue", fill_value=0.0)
+
+
+def test_forecast_matches_brute_force(spark, sf001):
+    t, piv = _monthly_frame(spark, sf001)
+    months = list(piv.columns)
+    as_of = months[-2]
+    rows = tv.customer_month_revenue(t.sales_order, t.invoice_line).collect()
+    first = {}
+    for r in rows:
+        if r.month <= as_of:
+            first[r.customer_id] = min(first.get(r.customer_id, r.month), r.month)
+    got = {r.customer_id: r for r in tv.customer_turnover_forecast(
+        t.sales_order, t.invoice_line, as_of_month=as_of).collect()}
+    assert set(got) == set(first)
+    history = months[:-1]
+    for cid, start in first.items():
+        series = [piv.loc[cid, m] for m in history if m >= start]
+        window = series[-12:]
+        assert got[cid].forecast_month == months[-1]
+        assert got[cid].history_months == len(window)
+        assert got[cid].forecast_revenue == pytest.approx(sum(window) / len(window), abs=1e-6)
+
+
+def test_forecast_beats_last_month_on_held_out_month(spark, sf001):
+    t, piv = _monthly_frame(spark, sf001)
+    months = list(piv.columns)
+    errors_model, errors_naive = [], []
+    for hold in months[-3:]:
+        prev = months[months.index(hold) - 1]
+        fc = {r.customer_id: r for r in tv.customer_turnover_forecast(
+            t.sales_order, t.invoice_line, as_of_month=prev).collect()}
+        for cid, r in fc.items():
+            actual = piv.loc[cid, hold] if cid in piv.index else 0.0
+            errors_model.append(abs(r.forecast_revenue - actual))
+            errors_naive.append(abs(r.last_revenue - actual))
+    assert sum(errors_model) < sum(errors_naive)
