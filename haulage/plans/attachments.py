@@ -64,6 +64,25 @@ def export_manifest_workbook(manifest: DataFrame, folder: str, file_name: str =
     return write_workbooks(book, ["_book"], folder, "_book", order=["order_id"])
 
 
+def attachment_coverage(sales_order: DataFrame, order_attachment: DataFrame) -> DataFrame:
+    """Document completeness per creation month: current orders that carry
+    transport documents (cmr_qty > 0), how many have at least one
+    attachment, how many have none, and their distinct attachments."""
+    orders = current_orders(sales_order, where=F.col("cmr_qty") > 0).select(
+        F.col("id").alias("order_id"), month_key("create_date").alias("month"))
+    per_order = order_attachment.groupBy("order_id").agg(
+        F.count_distinct("attachment_id").alias("attachments"),
+        F.count_if(F.col("file_name").isNull()).alias("unnamed"))
+    rows = orders.join(per_order, "order_id", "left")
+    return rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("document_orders"),
+        F.count_if(F.col("attachments").isNotNull()).alias("with_attachments"),
+        F.count_if(F.col("attachments").isNull()).alias("without_attachments"),
+        F.coalesce(F.sum("attachments"), F.lit(0)).cast("bigint").alias("attachments"),
+        F.coalesce(F.sum("unnamed"), F.lit(0)).cast("bigint").alias("unnamed_rows"),
+    )
+
+
 def attachment_name_collisions(order_attachment: DataFrame) -> DataFrame:
     """(order, file name) pairs shared by two or more distinct attachments."""
     pairs = order_attachment.where(F.col("file_name").isNotNull()) \
@@ -153,6 +172,11 @@ def attachment_manifest_full_query(spark: SparkSession, base: str) -> DataFrame:
     return attachment_manifest_full(t.sales_order, t.order_attachment)
 
 
+def attachment_coverage_query(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return attachment_coverage(t.sales_order, t.order_attachment)
+
+
 def attachment_name_collisions_query(spark: SparkSession, base: str) -> DataFrame:
     return attachment_name_collisions(Tables(spark, base).order_attachment)
 
@@ -182,3 +206,19 @@ SELECT order_id, file_name, COUNT(*) AS attachments, list_sort(list(attachment_i
 FROM (SELECT DISTINCT order_id, file_name, attachment_id FROM order_attachment WHERE file_name IS NOT NULL)
 GROUP BY order_id, file_name HAVING COUNT(*) >= 2
 """
+
+ATTACHMENT_COVERAGE_SQL = """
+WITH o AS (
+  SELECT id AS order_id, strftime(create_date, '%Y-%m') AS month FROM (
+    SELECT * FROM sales_order QUALIFY row_number() OVER (PARTITION BY id ORDER BY write_date DESC) = 1
+  ) WHERE cmr_qty > 0
+),
+a AS (SELECT order_id, COUNT(DISTINCT attachment_id) AS attachments,
+             COUNT(*) FILTER (WHERE file_name IS NULL) AS unnamed
+      FROM order_attachment GROUP BY order_id)
+SELECT o.month, COUNT(*) AS document_orders, COUNT(a.order_id) AS with_attachments,
+       COUNT(*) - COUNT(a.order_id) AS without_attachments,
+       CAST(COALESCE(SUM(a.attachments), 0) AS BIGINT) AS attachments,
+       CAST(COALESCE(SUM(a.unnamed), 0) AS BIGINT) AS unnamed_rows
+FROM o LEFT JOIN a ON a.order_id = o.order_id GROUP BY o.month
+"""

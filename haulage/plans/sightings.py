@@ -236,6 +236,21 @@ def lead_group_summary(leads: DataFrame) -> DataFrame:
     )
 
 
+def carrier_lead_board(leads: DataFrame) -> DataFrame:
+    """Per transport-line carrier seen at the border: distinct sighted
+    plates, sightings, the latest sighting and its lead groups, so sales can
+    work through carriers rather than single plates. Sightings of plates
+    without a transport line are left out."""
+    known = leads.where(F.col("tl_carrier").isNotNull())
+    return known.groupBy("tl_carrier").agg(
+        F.count_distinct("plate").alias("plates"),
+        F.count(F.lit(1)).alias("sighting_rows"),
+        F.max("scraped_at").alias("last_seen"),
+        F.array_sort(F.collect_set("lead_group")).alias("lead_groups"),
+        F.count_distinct("border_country").alias("border_countries"),
+    )
+
+
 def plate_country_census(transport_line: DataFrame) -> DataFrame:
     """Transport lines and distinct plates per plate-country label."""
     labelled = transport_line.select("plate_number", plate_country("plate_number").alias("plate_country"))
@@ -357,6 +372,10 @@ def lead_group_summary_query(spark: SparkSession, base: str) -> DataFrame:
     return lead_group_summary(sighting_lead_segmentation_query(spark, base))
 
 
+def carrier_lead_board_query(spark: SparkSession, base: str) -> DataFrame:
+    return carrier_lead_board(sighting_lead_segmentation_query(spark, base))
+
+
 def plate_country_census_query(spark: SparkSession, base: str) -> DataFrame:
     return plate_country_census(Tables(spark, base).transport_line)
 

@@ -117,3 +117,7 @@ def test_collect_attachments_flags_missing(spark, scratch):
     assert open(os.path.join(target, "SO1-7-a.pdf"), "rb").read() == b"seven"
     assert not got[8].found and got[8].saved_path is None
     assert got[9].found and got[9].saved_path is None
+
+
+def test_attachment_coverage_matches_reference_sql(spark, sf001, duck_sf001):
+    assert_same_rows(at.attachment_coverage_query(spark, sf001), duck_sf001, at.ATTACHMENT_COVERAGE_SQL)

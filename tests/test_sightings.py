@@ -180,3 +180,23 @@ def test_ingest_write_is_idempotent(spark, sf001, scratch):
     total = raw.count()
     copies = spark.read.parquet(clean_path).agg(F.sum("copies")).first()[0]
     assert copies + rejected.count() == total
+
+
+def test_carrier_lead_board_against_brute_force(spark, sf001):
+    leads = si.sighting_lead_segmentation_query(spark, sf001)
+    rows = [r for r in leads.collect() if r.tl_carrier is not None]
+    want = {}
+    for r in rows:
+        w = want.setdefault(r.tl_carrier, {"plates": set(), "n": 0, "last": None, "groups": set(), "bc": set()})
+        w["plates"].add(r.plate)
+        w["n"] += 1
+        w["last"] = r.scraped_at if w["last"] is None else max(w["last"], r.scraped_at)
+        w["groups"].add(r.lead_group)
+        if r.border_country is not None:
+            w["bc"].add(r.border_country)
+    got = {r.tl_carrier: r for r in si.carrier_lead_board(leads).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.plates, g.sighting_rows, g.last_seen, g.lead_groups, g.border_countries) == \
+            (len(w["plates"]), w["n"], w["last"], sorted(w["groups"]), len(w["bc"]))
