@@ -65,11 +65,17 @@ def open_loads(vehicle_load: DataFrame, lot: DataFrame, lot_vehicle: DataFrame,
     if client is not None:
         loads = loads.where(F.col("client") == F.lit(client))
 
-    lots = lot.select(F.col("id").alias("lot_id"), "load_id", "date_departure", "order_index")
+    # Lots and carried cars are narrowed to the selected loads before they
+    # are joined: the load ids are few and can be broadcast, so the large
+    # lot and car tables are filtered during their scans.
+    load_ids = loads.select(F.col("id").alias("load_id"))
+    lots = lot.select(F.col("id").alias("lot_id"), "load_id", "date_departure", "order_index") \
+        .join(load_ids, "load_id", "left_semi")
+    cars = lot_vehicle.join(lots.select("lot_id"), "lot_id", "left_semi")
     rows = (
         loads.join(lots, loads["id"] == lots["load_id"], "left")
         .where(F.col("order_index").isNull() & F.col("date_departure").isNull())
-        .join(vehicles_per_lot(lot_vehicle), "lot_id", "left")
+        .join(vehicles_per_lot(cars), "lot_id", "left")
         .join(routes, "route_id", "left")
         .join(vehicles, "vehicle_id", "left")
     )
