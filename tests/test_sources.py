@@ -88,3 +88,11 @@ def test_cli_lists_and_runs(spark, sf0001, scratch, capsys):
     out = os.path.join(scratch, "cli-out")
     assert cli.main(["carrier_fleet", "--tables", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() == pa.carrier_fleet_query(spark, sf0001).count()
+
+
+def test_cli_partitioned_rerun(spark, sf0001, scratch):
+    from haulage import cli
+    out = os.path.join(scratch, "turnover")
+    args = ["monthly_turnover", "--tables", sf0001, "--out", out, "--partition-by", "month"]
+    assert cli.main(args) == 0 and cli.main(args) == 0
+    assert spark.read.parquet(out).count() == tv.monthly_turnover_query(spark, sf0001).count()
