@@ -79,8 +79,3 @@ def semi_join(df: DataFrame, keys: DataFrame, left_on: str, right_on: str) -> Da
 def anti_join(df: DataFrame, keys: DataFrame, left_on: str, right_on: str) -> DataFrame:
     k = keys.select(F.col(right_on).alias("_anti_key"))
     return df.join(k, F.col(left_on) == F.col("_anti_key"), "left_anti")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeats collapsed to one row (NULLs compare equal)."""
-    return df.distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.functions.expressions import non_blank
-from haulage.operators.relational import current_orders
+from haulage.operators.relational import anti_join, current_orders
 from haulage.sources.tables import Tables
 
 # Foreign keys checked: (table, column, target). A target named like a
@@ -174,7 +174,7 @@ def unmatched_plates(sighting: DataFrame, transport_line: DataFrame, external_re
     known = transport_line.select(F.col("plate_number").alias("plate")).unionByName(
         external_registry.select(F.col("db_plate_number").alias("plate"))
     ).where(F.col("plate").isNotNull())
-    return seen.join(known, "plate", "left_anti")
+    return anti_join(seen, known, "plate", "plate")
 
 
 # ---------------------------------------------------------------------------

@@ -27,7 +27,7 @@ from haulage.functions.expressions import (
 )
 from haulage.functions.plates import plate_country
 from haulage.functions.segmentation import category, info_type, lead_group
-from haulage.operators.relational import codes, current_orders
+from haulage.operators.relational import codes, current_orders, semi_join
 from haulage.sources.tables import Tables
 
 # Border checkpoints of the queue site: (code, display name, border country).
@@ -66,8 +66,7 @@ def sighted_plates(sighting: DataFrame) -> DataFrame:
 
 
 def _on_sighted(df: DataFrame, plate_col: str, sighting: DataFrame) -> DataFrame:
-    plates = sighted_plates(sighting).withColumnRenamed("plate", "_sighted")
-    return df.join(plates, F.col(plate_col) == F.col("_sighted"), "left_semi")
+    return semi_join(df, sighted_plates(sighting), plate_col, "plate")
 
 
 def recent_plate_orders(sighting: DataFrame, sales_order: DataFrame, invoice_line: DataFrame,

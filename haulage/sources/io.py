@@ -115,7 +115,3 @@ def as_uri(path: str) -> str:
 
 def stamp() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-
-
-def with_month(df: DataFrame, ts: str, name: str = "month") -> DataFrame:
-    return df.withColumn(name, F.date_format(F.col(ts), "yyyy-MM"))

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import decimal
-import glob
 import math
 import os
 

@@ -8,7 +8,6 @@ from haulage.plans import partners as pa
 from haulage.plans import planning as pl
 from haulage.plans import turnover as tv
 from haulage.sources.io import read_csv, write_csv, write_partitions
-from haulage.sources.tables import Tables
 from haulage.sources.workbooks import read_workbooks, write_workbooks
 
 
