@@ -80,3 +80,15 @@ def test_stream_enrichment_equals_batch(spark, sf001, scratch):
     streamed = sj.sighting_stream_enrichment(spark, base, out, ckpt, max_files_per_trigger=1)
     batch = si.sighting_lead_segmentation_query(spark, sf001)
     assert normalise_rows(streamed.collect()) == normalise_rows(batch.collect())
+
+
+@pytest.mark.parametrize("job", [sj.sighting_known_plate_stream, sj.border_queue_windows, sj.plate_repeat_alerts,
+                                 sj.invoice_stream_monthly_revenue, sj.order_cdc_stream_merge],
+                         ids=lambda j: j.__name__)
+def test_stream_over_empty_source(spark, sf001, scratch, job):
+    table = {"invoice_stream_monthly_revenue": "invoice_line", "order_cdc_stream_merge": "sales_order"}.get(
+        job.__name__, "sighting")
+    base = os.path.join(scratch, "tables")
+    split_copy(spark, sf001, base, table)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    assert job(spark, base, out, ckpt).count() == 0
