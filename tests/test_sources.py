@@ -95,3 +95,27 @@ def test_cli_partitioned_rerun(spark, sf0001, scratch):
     args = ["monthly_turnover", "--tables", sf0001, "--out", out, "--partition-by", "month"]
     assert cli.main(args) == 0 and cli.main(args) == 0
     assert spark.read.parquet(out).count() == tv.monthly_turnover_query(spark, sf0001).count()
+
+
+def test_scraper_csv_headers(spark, scratch):
+    from haulage.sources.scraper import read_scraper_csv
+    # made-up scraper export with the site's own headers and an extra column
+    path = os.path.join(scratch, "scrape.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('numeris,tinklapis,priemimas is eiles,eile\n')
+        fh.write('ABC123,https://queue.example/checkpoint/9103,2024-12-01 10:00,5\n')
+        fh.write('"AB 1234",https://queue.example/checkpoint/72/,,6\n')
+    df = read_scraper_csv(spark, path)
+    assert df.columns == ["plate", "source_url", "queue_admission", "eile"]
+    rows = df.collect()
+    assert rows[0].plate == "ABC123" and rows[1].plate == "AB 1234" and rows[1].queue_admission is None
+
+
+def test_registry_workbooks(spark, scratch):
+    from haulage.sources.scraper import read_registry_workbooks
+    book = spark.createDataFrame([("LV1", "ABC123", "fleet list"), ("LV1", "XY9876", None)],
+                                 "file string, db_plate_number string, db string") \
+        .withColumn("file", F.lit("registry.xlsx"))
+    write_workbooks(book, ["file"], "file://" + os.path.join(scratch, "reg"), "file").collect()
+    got = sorted(tuple(r) for r in read_registry_workbooks(spark, os.path.join(scratch, "reg")).collect())
+    assert got == [("ABC123", "fleet list"), ("XY9876", None)]
