@@ -136,6 +136,21 @@ def local_to_utc(ts: Column | str, zone: str) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), col(ts))
 
 
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(ts: Column | str) -> Column:
+    """A zone-less UTC time as an instant (TIMESTAMP), independent of the
+    session time zone (needed where Spark wants TIMESTAMP, e.g. watermarks)."""
+    micros = F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH_NTZ), col(ts))
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(ts: Column | str) -> Column:
+    """The inverse of :func:`ntz_to_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col(ts)), ntz_literal(_EPOCH_NTZ))
+
+
 def parse_admission_time(text: Column | str) -> Column:
     """Queue admission text in 'yyyy-MM-dd HH:mm' or 'dd.MM.yyyy HH:mm'
     (exact shapes) as a zone-less timestamp; anything else gives NULL."""

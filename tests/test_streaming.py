@@ -92,3 +92,31 @@ def test_stream_over_empty_source(spark, sf001, scratch, job):
     split_copy(spark, sf001, base, table)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     assert job(spark, base, out, ckpt).count() == 0
+
+
+def test_queue_windows_with_lateness_bound(spark, sf001, duck_sf001, scratch):
+    # with a lateness bound wider than any delay in the data the result is unchanged
+    base = os.path.join(scratch, "tables")
+    staging, files, target = split_copy(spark, sf001, base, "sighting", parts=2)
+    release(staging, files, target)
+    counts = sj.queue_windows(sj.stream_table(spark, base, "sighting", 1), lateness="3650 days")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    sj.run_available(counts.writeStream.outputMode("update").foreachBatch(sj.upsert_sink(out)), ckpt)
+    result = sj.read_upserts(spark, out, ["border_num", "window_start"], counts.schema)
+    assert_same_rows(result, duck_sf001, sj.BORDER_QUEUE_WINDOWS_SQL)
+
+
+def test_instant_round_trip_ignores_session_zone(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from haulage.functions.expressions import instant_to_ntz, ntz_to_instant
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30),)], "t timestamp_ntz")
+        row = df.select(instant_to_ntz(ntz_to_instant("t")).alias("back"),
+                        F.unix_micros(ntz_to_instant("t")).alias("micros")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row.back == dt.datetime(2024, 3, 10, 2, 30)
+    assert row.micros == int(dt.datetime(2024, 3, 10, 2, 30, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
