@@ -101,22 +101,35 @@ def format_percent(x: Column | str) -> Column:
     return F.concat(F.regexp_replace(text, ",", ""), F.lit("%"))
 
 
+def ntz_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less time, read off its
+    calendar fields so that the session time zone (and its daylight-saving
+    gaps) cannot shift it."""
+    t = col(ts)
+    return (
+        F.unix_date(F.to_date(t)).cast("bigint") * F.lit(86_400_000_000)
+        + F.hour(t).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(t).cast("bigint") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("bigint")
+    )
+
+
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """(end - start) in hours as a double, negative when end is earlier."""
-    micros = F.timestamp_diff("MICROSECOND", col(start), col(end))
-    return micros.cast("double") / F.lit(3_600_000_000.0)
+    return (ntz_micros(end) - ntz_micros(start)).cast("double") / F.lit(3_600_000_000.0)
 
 
 def minutes_between(start: Column | str, end: Column | str) -> Column:
-    micros = F.timestamp_diff("MICROSECOND", col(start), col(end))
-    return micros.cast("double") / F.lit(60_000_000.0)
+    """(end - start) in minutes as a double, negative when end is earlier."""
+    return (ntz_micros(end) - ntz_micros(start)).cast("double") / F.lit(60_000_000.0)
 
 
 # --- time ------------------------------------------------------------------
 
 def month_key(ts: Column | str) -> Column:
-    """Calendar month as 'yyyy-MM'."""
-    return F.date_format(col(ts), "yyyy-MM")
+    """Calendar month as 'yyyy-MM' (from the calendar fields, so the session
+    time zone plays no part)."""
+    return F.format_string("%04d-%02d", F.year(col(ts)), F.month(col(ts)))
 
 
 def ntz_literal(value: str | _dt.datetime) -> Column:
@@ -136,19 +149,25 @@ def local_to_utc(ts: Column | str, zone: str) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), col(ts))
 
 
-_EPOCH_NTZ = "1970-01-01 00:00:00"
+def micros_to_ntz(micros: Column) -> Column:
+    """The zone-less time ``micros`` microseconds after 1970-01-01 00:00,
+    built from calendar fields (independent of the session time zone)."""
+    day_us = F.lit(86_400_000_000)
+    rest = F.pmod(micros, day_us)
+    day = F.date_from_unix_date(((micros - rest) / day_us).cast("int"))
+    seconds = (F.pmod(rest, F.lit(60_000_000)).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        (rest / F.lit(3_600_000_000)).cast("int"),
+        (F.pmod(rest, F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+        seconds,
+    )
 
 
 def ntz_to_instant(ts: Column | str) -> Column:
     """A zone-less UTC time as an instant (TIMESTAMP), independent of the
     session time zone (needed where Spark wants TIMESTAMP, e.g. watermarks)."""
-    micros = F.timestamp_diff("MICROSECOND", ntz_literal(_EPOCH_NTZ), col(ts))
-    return F.timestamp_micros(micros)
-
-
-def instant_to_ntz(ts: Column | str) -> Column:
-    """The inverse of :func:`ntz_to_instant`."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col(ts)), ntz_literal(_EPOCH_NTZ))
+    return F.timestamp_micros(ntz_micros(ts))
 
 
 def parse_admission_time(text: Column | str) -> Column:

@@ -106,17 +106,19 @@ def test_queue_windows_with_lateness_bound(spark, sf001, duck_sf001, scratch):
     assert_same_rows(result, duck_sf001, sj.BORDER_QUEUE_WINDOWS_SQL)
 
 
-def test_instant_round_trip_ignores_session_zone(spark):
-    import datetime as dt
+def test_zone_less_arithmetic_ignores_session_zone(spark):
     from pyspark.sql import functions as F
-    from haulage.functions.expressions import instant_to_ntz, ntz_to_instant
+    from haulage.functions.expressions import hours_between, micros_to_ntz, ntz_micros, ntz_to_instant
     before = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30),)], "t timestamp_ntz")
-        row = df.select(instant_to_ntz(ntz_to_instant("t")).alias("back"),
-                        F.unix_micros(ntz_to_instant("t")).alias("micros")).first()
+        # 02:30 does not exist in that zone on this day (daylight-saving gap)
+        df = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 02:30:00' AS t, TIMESTAMP_NTZ'2024-03-10 01:00:00' AS a, "
+                       "TIMESTAMP_NTZ'2024-03-10 04:00:00.5' AS b")
+        row = df.select(F.unix_micros(ntz_to_instant("t")).alias("micros"), hours_between("a", "b").alias("h"),
+                        (micros_to_ntz(ntz_micros("b")) == F.col("b")).alias("round_trip")).first()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
-    assert row.back == dt.datetime(2024, 3, 10, 2, 30)
-    assert row.micros == int(dt.datetime(2024, 3, 10, 2, 30, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    assert row.micros == 1710037800 * 1_000_000
+    assert row.h == 3 + 0.5 / 3600
+    assert row.round_trip
