@@ -127,9 +127,10 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
 # --- time ------------------------------------------------------------------
 
 def month_key(ts: Column | str) -> Column:
-    """Calendar month as 'yyyy-MM' (from the calendar fields, so the session
-    time zone plays no part)."""
-    return F.format_string("%04d-%02d", F.year(col(ts)), F.month(col(ts)))
+    """Calendar month as 'yyyy-MM'. Formatting the date rather than the
+    time keeps the session time zone out of it (a daylight-saving gap can
+    move a wall time within its day, never to another month)."""
+    return F.date_format(F.to_date(col(ts)), "yyyy-MM")
 
 
 def ntz_literal(value: str | _dt.datetime) -> Column:
