@@ -17,7 +17,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def follow_links(nodes: DataFrame, self_stop: str = "self", max_steps: int | None = None) -> DataFrame:
+def follow_links(nodes: DataFrame, self_stop: str = "self") -> DataFrame:
     """Walk from every node along its single outgoing link until it stops.
 
     ``nodes`` has columns ``id`` (unique) and ``next`` (the linked id or
@@ -41,7 +41,6 @@ def follow_links(nodes: DataFrame, self_stop: str = "self", max_steps: int | Non
         F.array(F.col("id")).alias("path"),
     )
     finished: DataFrame | None = None
-    step = 0
     while True:
         step_df = active.join(links, "cur")
         reason = (
@@ -56,8 +55,7 @@ def follow_links(nodes: DataFrame, self_stop: str = "self", max_steps: int | Non
         )
         finished = done if finished is None else finished.unionByName(done)
         moving = step_df.where(F.col("reason").isNull())
-        step += 1
-        if moving.isEmpty() or (max_steps is not None and step >= max_steps):
+        if moving.isEmpty():
             break
         active = moving.select(
             "start", F.col("next").alias("cur"), (F.col("hops") + 1).alias("hops"),
@@ -66,7 +64,7 @@ def follow_links(nodes: DataFrame, self_stop: str = "self", max_steps: int | Non
     return finished
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of
     its connected component.
 
@@ -81,7 +79,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         und.select(F.col("src").alias("node")).union(und.select("dst")).distinct()
         .withColumn("label", F.col("node"))
     )
-    for _ in range(max_rounds):
+    while True:
         neighbour = und.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nlabel")), "dst") \
             .groupBy(F.col("src").alias("node")).agg(F.min("nlabel").alias("nmin"))
         merged = labels.join(neighbour, "node", "left").select(
