@@ -19,6 +19,7 @@ import zipfile
 from collections.abc import Sequence
 from xml.sax.saxutils import escape
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,6 +66,8 @@ def _column_letter(i: int) -> str:
 
 
 def _cell(ref: str, value) -> str:
+    if isinstance(value, np.generic):
+        value = value.item()
     if value is None or (isinstance(value, float) and math.isnan(value)) or value is pd.NaT:
         return ""
     if isinstance(value, bool):

@@ -119,3 +119,18 @@ def test_registry_workbooks(spark, scratch):
     write_workbooks(book, ["file"], "file://" + os.path.join(scratch, "reg"), "file").collect()
     got = sorted(tuple(r) for r in read_registry_workbooks(spark, os.path.join(scratch, "reg")).collect())
     assert got == [("ABC123", "fleet list"), ("XY9876", None)]
+
+
+def test_workbook_numbers_are_numeric_cells(spark):
+    import io
+    import zipfile
+
+    import pandas as pd
+
+    from haulage.sources.workbooks import read_workbook_bytes, workbook_bytes
+    frame = pd.DataFrame({"n": pd.Series([1, 2], dtype="int64"), "x": [1.5, None], "b": [True, False],
+                          "s": ["a&b", None]})
+    data = workbook_bytes(frame)
+    sheet = zipfile.ZipFile(io.BytesIO(data)).read("xl/worksheets/sheet1.xml").decode()
+    assert '<c r="A2"><v>1</v></c>' in sheet and 't="b"' in sheet
+    assert read_workbook_bytes(data) == [["n", "x", "b", "s"], [1, 1.5, True, "a&b"], [2, None, False]]
