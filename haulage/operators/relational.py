@@ -38,8 +38,10 @@ def current_state_where(extract: DataFrame, predicate: Column, key: str = "id",
     that does, so the keys are first narrowed with the predicate (which
     reaches the Parquet scan), only those keys' versions are ranked, and
     the predicate is applied again to their current rows. For a selective
-    predicate this shuffles a small fraction of the extract instead of all
-    of it; the result equals ``current_state(extract).where(predicate)``.
+    predicate (one contact address, a few days) this shuffles a small
+    fraction of the extract instead of all of it; for a predicate most rows
+    pass, the plain ``current_state(extract).where(predicate)`` is cheaper.
+    Both give the same rows.
     """
     candidates = extract.where(predicate).select(F.col(key).alias("_candidate")).distinct()
     versions = extract.join(candidates, F.col(key) == F.col("_candidate"), "left_semi")

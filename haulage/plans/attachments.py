@@ -24,9 +24,9 @@ MANIFEST_COLUMNS = ["order_id", "attachment_id", "file_name", "name", "cmr_qty",
 
 def qualifying_orders(sales_order: DataFrame, since: str = ATTACHMENTS_SINCE) -> DataFrame:
     """Current orders carrying transport documents (cmr_qty > 0) created after ``since``."""
-    return current_orders(sales_order, where=(
+    return current_orders(sales_order).where(
         (F.col("cmr_qty") > 0) & (F.col("create_date") > ntz_literal(since))
-    )).select(F.col("id").alias("order_id"), "name", "cmr_qty", "create_date")
+    ).select(F.col("id").alias("order_id"), "name", "cmr_qty", "create_date")
 
 
 def _manifest(orders: DataFrame, order_attachment: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def attachment_coverage(sales_order: DataFrame, order_attachment: DataFrame) ->
     """Document completeness per creation month: current orders that carry
     transport documents (cmr_qty > 0), how many have at least one
     attachment, how many have none, and their distinct attachments."""
-    orders = current_orders(sales_order, where=F.col("cmr_qty") > 0).select(
+    orders = current_orders(sales_order).where(F.col("cmr_qty") > 0).select(
         F.col("id").alias("order_id"), month_key("create_date").alias("month"))
     per_order = order_attachment.groupBy("order_id").agg(
         F.count_distinct("attachment_id").alias("attachments"),

@@ -97,9 +97,9 @@ def invoice_line_quality(invoice_line: DataFrame, sales_order: DataFrame) -> Dat
 def transport_line_order_counts(sales_order: DataFrame, transport_line: DataFrame,
                                 stages: tuple[int, ...] = (4, 5, 6)) -> DataFrame:
     """Completed-stage orders per transport line with its plate and last order."""
-    orders = current_orders(sales_order, where=(
+    orders = current_orders(sales_order).where(
         F.col("stage_id").isin(*stages) & F.col("truck_plate_number_id").isNotNull()
-    ))
+    )
     per_line = orders.groupBy(F.col("truck_plate_number_id").alias("transport_line_id")).agg(
         F.count_distinct("id").alias("orders"),
         F.max("id").alias("last_order_id"),

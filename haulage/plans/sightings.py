@@ -118,9 +118,9 @@ def last_order_per_plate(sighting: DataFrame, sales_order: DataFrame, transport_
                          partner: DataFrame, stages: tuple[int, ...] = COMPLETED_STAGES) -> DataFrame:
     """Per sighted plate: its highest-id order in the given stages, that
     order's payer and contract, and the order count of its transport line."""
-    orders = current_orders(sales_order, where=(
+    orders = current_orders(sales_order).where(
         F.col("stage_id").isin(*stages) & F.col("truck_plate_number_id").isNotNull()
-    ))
+    )
     line_orders = orders.groupBy("truck_plate_number_id").agg(
         F.count_distinct("id").alias("truck_total_orders"))
     lines = transport_line.select(F.col("id").alias("truck_plate_number_id"), "plate_number")
