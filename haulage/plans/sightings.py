@@ -250,6 +250,21 @@ def carrier_lead_board(leads: DataFrame) -> DataFrame:
     )
 
 
+def plate_country_by_border(sighting: DataFrame) -> DataFrame:
+    """Which plate nationalities queue at which border: sighting rows and
+    distinct plates per border country and plate-country label. Plates are
+    classified once per distinct plate, not once per sighting."""
+    per_plate = sighting.withColumn("border_num", last_path_segment("source_url")) \
+        .join(F.broadcast(checkpoints(sighting.sparkSession)).select("border_num", "border_country"),
+              "border_num", "left") \
+        .groupBy("border_country", "plate").agg(F.count(F.lit(1)).alias("n"))
+    labelled = per_plate.withColumn("plate_country", plate_country("plate"))
+    return labelled.groupBy("border_country", "plate_country").agg(
+        F.sum("n").cast("bigint").alias("sightings"),
+        F.count("plate").alias("plates"),
+    )
+
+
 def plate_country_census(transport_line: DataFrame) -> DataFrame:
     """Transport lines and distinct plates per plate-country label."""
     labelled = transport_line.select("plate_number", plate_country("plate_number").alias("plate_country"))
@@ -375,6 +390,10 @@ def carrier_lead_board_query(spark: SparkSession, base: str) -> DataFrame:
     return carrier_lead_board(sighting_lead_segmentation_query(spark, base))
 
 
+def plate_country_by_border_query(spark: SparkSession, base: str) -> DataFrame:
+    return plate_country_by_border(Tables(spark, base).sighting)
+
+
 def plate_country_census_query(spark: SparkSession, base: str) -> DataFrame:
     return plate_country_census(Tables(spark, base).transport_line)
 

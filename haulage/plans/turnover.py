@@ -276,6 +276,23 @@ def manager_monthly_turnover(sales_order: DataFrame, invoice_line: DataFrame, pa
     )
 
 
+def customer_direction_mix(sales_order: DataFrame, invoice_line: DataFrame, ref_code: DataFrame,
+                           since: str = TURNOVER_SINCE) -> DataFrame:
+    """Per customer: invoiced revenue by direction group since ``since`` and
+    each group's share of the customer's total (shares are NULL when the
+    total is not positive)."""
+    lines = priced_lines(invoice_line, ref_code).join(
+        dated_orders(sales_order, since).where(F.col("customer_id").isNotNull()), "order_id")
+    per_group = lines.groupBy("customer_id", "direction_group").agg(
+        F.sum("total_price").cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    totals = per_group.groupBy("customer_id").agg(F.sum("revenue").cast("decimal(28,2)").alias("customer_total"))
+    return per_group.join(totals, "customer_id").select(
+        "customer_id", "direction_group", "lines", "revenue", "customer_total",
+        F.when(F.col("customer_total") > 0,
+               F.col("revenue").cast("double") / F.col("customer_total").cast("double")).alias("share"),
+    )
+
+
 def _month_index(month: F.Column) -> F.Column:
     first_day = F.to_date(F.concat(month, F.lit("-01")))
     return F.year(first_day) * 12 + F.month(first_day) - 1
@@ -377,6 +394,11 @@ def manager_monthly_turnover_query(spark: SparkSession, base: str) -> DataFrame:
     return manager_monthly_turnover(t.sales_order, t.invoice_line, t.partner, t.ref_code)
 
 
+def customer_direction_mix_query(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return customer_direction_mix(t.sales_order, t.invoice_line, t.ref_code)
+
+
 def customer_turnover_forecast_query(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return customer_turnover_forecast(t.sales_order, t.invoice_line)
@@ -527,3 +549,21 @@ FROM (
   FROM lines GROUP BY account_manager_id, month
 ) g LEFT JOIN names n ON n.account_manager_id = g.account_manager_id
 """
+
+CUSTOMER_DIRECTION_MIX_SQL = f"""
+WITH orders AS ({CURRENT_ORDERS_SQL}),
+dirs AS ({PRODUCT_DIRECTIONS_SQL}),
+g AS (
+  SELECT o.customer_id, {direction_group_sql('dirs.direction_name')} AS direction_group,
+         CAST(SUM(l.total_price) AS DECIMAL(28,2)) AS revenue, COUNT(*) AS lines
+  FROM invoice_line l JOIN orders o ON o.id = l.order_id
+  LEFT JOIN dirs ON dirs.product_id = l.product_tmp_id
+  WHERE l.total_price IS NOT NULL AND o.customer_id IS NOT NULL
+    AND o.create_date > TIMESTAMP '{TURNOVER_SINCE}'
+  GROUP BY 1, 2
+),
+t AS (SELECT customer_id, CAST(SUM(revenue) AS DECIMAL(28,2)) AS customer_total FROM g GROUP BY 1)
+SELECT g.customer_id, g.direction_group, g.lines, g.revenue, t.customer_total,
+       CASE WHEN t.customer_total > 0 THEN CAST(g.revenue AS DOUBLE) / CAST(t.customer_total AS DOUBLE) END AS share
+FROM g JOIN t ON t.customer_id = g.customer_id
+"""

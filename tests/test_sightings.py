@@ -200,3 +200,14 @@ def test_carrier_lead_board_against_brute_force(spark, sf001):
         g = got[k]
         assert (g.plates, g.sighting_rows, g.last_seen, g.lead_groups, g.border_countries) == \
             (len(w["plates"]), w["n"], w["last"], sorted(w["groups"]), len(w["bc"]))
+
+
+def test_plate_country_by_border_is_consistent(spark, sf001):
+    from haulage.functions.plates import plate_country
+    sighting = spark.read.parquet(f"{sf001}/sighting.parquet")
+    got = si.plate_country_by_border(sighting).collect()
+    assert sum(r.sightings for r in got) == sighting.count()
+    per_row = si.decode_border(sighting).withColumn("plate_country", plate_country("plate")) \
+        .groupBy("border_country", "plate_country").count().collect()
+    assert {(r.border_country, r.plate_country): r["count"] for r in per_row} == \
+        {(r.border_country, r.plate_country): r.sightings for r in got}

@@ -118,3 +118,7 @@ def test_forecast_beats_last_month_on_held_out_month(spark, sf001):
             errors_model.append(abs(r.forecast_revenue - actual))
             errors_naive.append(abs(r.last_revenue - actual))
     assert sum(errors_model) < sum(errors_naive)
+
+
+def test_customer_direction_mix_matches_reference_sql(spark, sf001, duck_sf001):
+    assert_same_rows(tv.customer_direction_mix_query(spark, sf001), duck_sf001, tv.CUSTOMER_DIRECTION_MIX_SQL)
