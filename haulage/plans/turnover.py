@@ -167,6 +167,15 @@ def turnover_pivot(monthly: DataFrame, months: list[str] | None = None, formatte
     return wide.orderBy(*[F.col(k).asc_nulls_last() for k in PIVOT_KEYS])
 
 
+def export_turnover_report(pivot: DataFrame, folder: str, file_name: str = "turnover.xlsx") -> DataFrame:
+    """Write the formatted wide report as one workbook with fitted column
+    widths (sorted by its four keys); returns the file manifest."""
+    from haulage.sources.workbooks import write_workbooks
+
+    book = pivot.withColumn("_book", F.lit(file_name))
+    return write_workbooks(book, ["_book"], folder, "_book", order=PIVOT_KEYS)
+
+
 def product_direction_groups(ref_code: DataFrame) -> DataFrame:
     """Every product with its direction name and four-way direction group."""
     return product_directions(ref_code)

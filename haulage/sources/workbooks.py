@@ -83,8 +83,20 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def workbook_bytes(frame: pd.DataFrame, sheet: str = "Sheet1") -> bytes:
-    """One workbook holding ``frame`` (header row first) on one sheet."""
+def display_widths(frame: pd.DataFrame, padding: int = 2) -> list[int]:
+    """Per column: the longest of the header and the values as text, plus
+    ``padding`` (the same rule as ``haulage.operators.reshape.column_widths``)."""
+    out = []
+    for name in frame.columns:
+        values = frame[name].dropna().astype(str)
+        longest = int(values.str.len().max()) if len(values) else 0
+        out.append(max(len(str(name)), longest) + padding)
+    return out
+
+
+def workbook_bytes(frame: pd.DataFrame, sheet: str = "Sheet1", widths: list[int] | None = None) -> bytes:
+    """One workbook holding ``frame`` (header row first) on one sheet, with
+    optional column ``widths`` (in characters)."""
     if len(frame) + 1 > MAX_SHEET_ROWS:
         raise ValueError(f"{len(frame)} rows do not fit one sheet")
     rows = ["<row r=\"1\">" + "".join(
@@ -92,9 +104,14 @@ def workbook_bytes(frame: pd.DataFrame, sheet: str = "Sheet1") -> bytes:
     for i, rec in enumerate(frame.itertuples(index=False, name=None), start=2):
         rows.append(f'<row r="{i}">' + "".join(
             _cell(f"{_column_letter(j)}{i}", v) for j, v in enumerate(rec)) + "</row>")
+    cols = ""
+    if widths:
+        cols = "<cols>" + "".join(
+            f'<col min="{j + 1}" max="{j + 1}" width="{w}" customWidth="1"/>' for j, w in enumerate(widths)
+        ) + "</cols>"
     sheet_xml = (
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-        f'<worksheet xmlns="{_MAIN_NS}"><sheetData>' + "".join(rows) + "</sheetData></worksheet>"
+        f'<worksheet xmlns="{_MAIN_NS}">{cols}<sheetData>' + "".join(rows) + "</sheetData></worksheet>"
     )
     book_xml = (
         '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -175,7 +192,7 @@ def read_workbook_bytes(data: bytes, sheet: str | None = None) -> list[list]:
 
 
 def write_workbooks(df: DataFrame, by: Sequence[str], folder: str, name_col: str,
-                    order: Sequence[str] = (), sheet: str = "Sheet1") -> DataFrame:
+                    order: Sequence[str] = (), sheet: str = "Sheet1", fit_widths: bool = True) -> DataFrame:
     """Write one workbook per group of ``by`` into ``folder`` and return a
     manifest (the group keys, file path, row count).
 
@@ -197,7 +214,8 @@ def write_workbooks(df: DataFrame, by: Sequence[str], folder: str, name_col: str
         if order:
             pdf = pdf.sort_values(order, kind="stable", na_position="first")
         name = str(pdf[name_col].iloc[0])
-        payload = workbook_bytes(pdf[data_cols].reset_index(drop=True), sheet)
+        frame = pdf[data_cols].reset_index(drop=True)
+        payload = workbook_bytes(frame, sheet, display_widths(frame) if fit_widths else None)
         filesystem, root = pafs.FileSystem.from_uri(folder)
         filesystem.create_dir(root, recursive=True)
         path = f"{root.rstrip('/')}/{name}"

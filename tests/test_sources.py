@@ -134,3 +134,19 @@ def test_workbook_numbers_are_numeric_cells(spark):
     sheet = zipfile.ZipFile(io.BytesIO(data)).read("xl/worksheets/sheet1.xml").decode()
     assert '<c r="A2"><v>1</v></c>' in sheet and 't="b"' in sheet
     assert read_workbook_bytes(data) == [["n", "x", "b", "s"], [1, 1.5, True, "a&b"], [2, None, False]]
+
+
+def test_workbook_column_widths(spark):
+    import io
+    import zipfile
+
+    import pandas as pd
+
+    from haulage.sources.workbooks import display_widths, read_workbook_bytes, workbook_bytes
+    frame = pd.DataFrame({"ab": ["€1,000.00", None], "long_header": ["x", "y"]})
+    widths = display_widths(frame)
+    assert widths == [11, 13]
+    data = workbook_bytes(frame, widths=widths)
+    sheet = zipfile.ZipFile(io.BytesIO(data)).read("xl/worksheets/sheet1.xml").decode()
+    assert '<col min="1" max="1" width="11" customWidth="1"/>' in sheet
+    assert read_workbook_bytes(data)[1] == ["€1,000.00", "x"]

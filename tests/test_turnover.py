@@ -122,3 +122,16 @@ def test_forecast_beats_last_month_on_held_out_month(spark, sf001):
 
 def test_customer_direction_mix_matches_reference_sql(spark, sf001, duck_sf001):
     assert_same_rows(tv.customer_direction_mix_query(spark, sf001), duck_sf001, tv.CUSTOMER_DIRECTION_MIX_SQL)
+
+
+def test_turnover_report_workbook(spark, sf001, scratch):
+    import os
+
+    from haulage.sources.workbooks import read_workbook_bytes
+    pivot = tv.turnover_pivot_query(spark, sf001)
+    out = tv.export_turnover_report(pivot, "file://" + scratch).collect()
+    assert out[0].rows == pivot.count()
+    cells = read_workbook_bytes(open(os.path.join(scratch, "turnover.xlsx"), "rb").read())
+    assert cells[0] == pivot.columns
+    first = pivot.first()
+    assert cells[1][:4] == list(first)[:4] and cells[1][4] == first[4]
