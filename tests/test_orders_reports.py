@@ -134,3 +134,18 @@ def test_current_state_where_ignores_matching_old_versions(spark):
         "id bigint, stage_id bigint, write_date string").withColumn("write_date", F.col("write_date").cast("timestamp_ntz"))
     got = [r.id for r in current_orders(rows, where=F.col("stage_id") == 4).collect()]
     assert got == [2]
+
+
+def test_backfill_rerun_replaces_days_and_logs_each_day(spark, sf001, scratch):
+    t = Tables(spark, sf001)
+    backfill = sr.service_report_backfill(t)
+    path, ledger = os.path.join(scratch, "report"), os.path.join(scratch, "ledger")
+    sr.write_backfill(spark, backfill, path, ledger)
+    days = backfill.select("report_day").distinct().count()
+    rows = backfill.count()
+    assert spark.read.parquet(path).count() == rows
+    assert read_ledger(spark, ledger).count() == days
+    one_day = backfill.select("report_day").distinct().orderBy("report_day").first()[0]
+    sr.write_backfill(spark, backfill.where(F.col("report_day") == F.lit(one_day)), path, ledger)
+    assert spark.read.parquet(path).count() == rows
+    assert read_ledger(spark, ledger).count() == days + 1
