@@ -121,3 +121,14 @@ def test_collect_attachments_flags_missing(spark, scratch):
 
 def test_attachment_coverage_matches_reference_sql(spark, sf001, duck_sf001):
     assert_same_rows(at.attachment_coverage_query(spark, sf001), duck_sf001, at.ATTACHMENT_COVERAGE_SQL)
+
+
+def test_full_manifest_written_by_month(spark, sf001, scratch):
+    from haulage.sources.tables import Tables
+    t = Tables(spark, sf001)
+    with_month = at.attachment_manifest_full(t.sales_order, t.order_attachment, with_month=True)
+    path = os.path.join(scratch, "manifest")
+    at.write_manifest_by_month(with_month, path)
+    months = sorted(d for d in os.listdir(path) if d.startswith("month="))
+    assert months and all(len(m) == len("month=2024-01") for m in months)
+    assert spark.read.parquet(path).count() == at.attachment_manifest_full_query(spark, sf001).count()
