@@ -150,3 +150,12 @@ def test_workbook_column_widths(spark):
     sheet = zipfile.ZipFile(io.BytesIO(data)).read("xl/worksheets/sheet1.xml").decode()
     assert '<col min="1" max="1" width="11" customWidth="1"/>' in sheet
     assert read_workbook_bytes(data)[1] == ["€1,000.00", "x"]
+
+
+def test_recommended_conf_scales_partitions():
+    from haulage.session import recommended_conf
+    small = recommended_conf(input_bytes=10 * 2**20, cores=8)
+    large = recommended_conf(input_bytes=100 * 2**40, cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (192 * 2**20) + 1
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
