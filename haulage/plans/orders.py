@@ -208,6 +208,29 @@ def train_cancellation_model(features: DataFrame, max_iter: int = 50):
     return pipeline.fit(closed)
 
 
+def evaluate_cancellation_model(t: Tables, test_fraction: float = 0.2, seed: int = 7) -> dict[str, float]:
+    """Hold out a random share of the closed orders, train on the rest and
+    report area under the ROC curve, log loss and the log loss of always
+    predicting the training cancellation rate (the bar to beat)."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import vector_to_array
+
+    closed = cancellation_features(t).where(F.col("order_done_time").isNotNull() | (F.col("label") == 1.0))
+    train, test = closed.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    model = train_cancellation_model(train)
+    scored = model.transform(test)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+    base_rate = train.agg(F.avg("label")).first()[0] or 0.0
+    eps = 1e-9
+    p = F.least(F.greatest(vector_to_array("probability")[1], F.lit(eps)), F.lit(1 - eps))
+    b = min(max(base_rate, eps), 1 - eps)
+    losses = scored.select(
+        F.avg(-(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))).alias("model"),
+        F.avg(-(F.col("label") * F.log(F.lit(b)) + (1 - F.col("label")) * F.log(F.lit(1 - b)))).alias("base"),
+    ).first()
+    return {"auc": float(auc), "log_loss": float(losses["model"]), "base_log_loss": float(losses["base"])}
+
+
 def order_cancellation_model(t: Tables) -> DataFrame:
     """Train on closed orders and score the open ones (no done time, no
     cancel reason) with their chance of being cancelled."""

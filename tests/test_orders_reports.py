@@ -149,3 +149,9 @@ def test_backfill_rerun_replaces_days_and_logs_each_day(spark, sf001, scratch):
     sr.write_backfill(spark, backfill.where(F.col("report_day") == F.lit(one_day)), path, ledger)
     assert spark.read.parquet(path).count() == rows
     assert read_ledger(spark, ledger).count() == days + 1
+
+
+def test_cancellation_model_evaluation(spark, sf001):
+    metrics = od.evaluate_cancellation_model(Tables(spark, sf001))
+    assert 0.0 <= metrics["auc"] <= 1.0
+    assert metrics["log_loss"] <= metrics["base_log_loss"] + 0.01
