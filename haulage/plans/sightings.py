@@ -196,13 +196,27 @@ def label_profiles(profiles: DataFrame, plates: DataFrame | None = None) -> Data
 UNKNOWN_PLATE_LABELS = {"is_our_order": "NO", "info_type": "No info", "lead_group": "no_info_clients"}
 
 
-def enrich_sightings(sighting: DataFrame, labelled: DataFrame) -> DataFrame:
+def enrich_sightings(sighting: DataFrame, labelled: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """Decode the border and attach the labelled plate profiles to every
     sighting (one row per profile row of its plate). Sightings whose plate
     has no profile row get the no-information labels, and their plate
-    country is classified on the spot."""
+    country is classified on the spot.
+
+    With ``salt_buckets`` the join key is salted: each sighting gets a
+    bucket from a hash of its own columns and each profile row is repeated
+    once per bucket, so one plate's sightings spread over that many join
+    partitions even where adaptive skew handling is off. The rows are the
+    same either way.
+    """
     decoded = decode_border(sighting)
-    joined = decoded.join(labelled, decoded["plate"] == labelled["profile_plate"], "left")
+    if salt_buckets:
+        decoded = decoded.withColumn(
+            "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in sighting.columns]), F.lit(salt_buckets)).cast("int"))
+        labelled = labelled.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+        cond = (decoded["plate"] == labelled["profile_plate"]) & (decoded["_salt"] == labelled["_salt"])
+        joined = decoded.join(labelled, cond, "left").drop(decoded["_salt"]).drop(labelled["_salt"])
+    else:
+        joined = decoded.join(labelled, decoded["plate"] == labelled["profile_plate"], "left")
     filled = joined.withColumns({
         "plate_country": F.coalesce(F.col("plate_country"), plate_country("plate")),
         **{c: F.coalesce(F.col(c), F.lit(v)) for c, v in UNKNOWN_PLATE_LABELS.items()},
@@ -221,10 +235,10 @@ def lead_profiles(t: Tables, sighting: DataFrame | None = None, as_of: str = REC
     return label_profiles(plate_profiles(recent, parties, registry, last), sighted_plates(s))
 
 
-def sighting_lead_segmentation(t: Tables, as_of: str = RECENT_AS_OF) -> DataFrame:
+def sighting_lead_segmentation(t: Tables, as_of: str = RECENT_AS_OF, salt_buckets: int | None = None) -> DataFrame:
     """Every sighting enriched with border, plate country, order history,
     transport-line parties and registry hits, and segmented into leads."""
-    return enrich_sightings(t.sighting, lead_profiles(t, as_of=as_of))
+    return enrich_sightings(t.sighting, lead_profiles(t, as_of=as_of), salt_buckets)
 
 
 def lead_group_summary(leads: DataFrame) -> DataFrame:

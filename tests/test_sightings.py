@@ -211,3 +211,11 @@ def test_plate_country_by_border_is_consistent(spark, sf001):
         .groupBy("border_country", "plate_country").count().collect()
     assert {(r.border_country, r.plate_country): r["count"] for r in per_row} == \
         {(r.border_country, r.plate_country): r.sightings for r in got}
+
+
+def test_salted_enrichment_gives_the_same_rows(spark, sf001):
+    from haulage.sources.tables import Tables
+    t = Tables(spark, sf001)
+    plain = si.sighting_lead_segmentation(t).collect()
+    salted = si.sighting_lead_segmentation(t, salt_buckets=7).collect()
+    assert sorted(map(repr, plain)) == sorted(map(repr, salted))
