@@ -135,3 +135,37 @@ def test_turnover_report_workbook(spark, sf001, scratch):
     assert cells[0] == pivot.columns
     first = pivot.first()
     assert cells[1][:4] == list(first)[:4] and cells[1][4] == first[4]
+
+
+def test_change_measures_against_python(spark):
+    import random
+    from decimal import Decimal
+    from haulage.functions.expressions import amount_change, percentage_change
+
+    def reference(prev, cur):
+        zero_prev = prev is None or prev == 0
+        zero_cur = cur is None or cur == 0
+        if zero_prev and zero_cur:
+            pct = 0.0
+        elif zero_prev and cur > 0:
+            pct = 1.0
+        elif prev is not None and prev > 0 and zero_cur:
+            pct = -1.0
+        elif zero_prev:
+            pct = None
+        else:
+            pct = float(cur - prev) / float(prev)
+        amount = None if zero_prev else cur - prev
+        return pct, amount
+
+    rnd = random.Random(11)
+    values = [None, Decimal("0.00"), Decimal("0.01"), Decimal("-0.01")]
+    values += [Decimal(rnd.randint(-10**7, 10**7)) / 100 for _ in range(60)]
+    pairs = [(p, c) for p in values for c in values if c is not None][:2000]
+    df = spark.createDataFrame(pairs, "prev decimal(28,2), cur decimal(28,2)")
+    got = df.select("prev", "cur", percentage_change("cur", "prev").alias("p"),
+                    amount_change("cur", "prev").alias("a")).collect()
+    for r in got:
+        pct, amount = reference(r.prev, r.cur)
+        assert (r.p is None) == (pct is None) and (pct is None or abs(r.p - pct) <= 1e-12 * max(1, abs(pct)))
+        assert r.a == amount
