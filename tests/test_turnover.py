@@ -169,3 +169,18 @@ def test_change_measures_against_python(spark):
         pct, amount = reference(r.prev, r.cur)
         assert (r.p is None) == (pct is None) and (pct is None or abs(r.p - pct) <= 1e-12 * max(1, abs(pct)))
         assert r.a == amount
+
+
+def test_number_formats_match_python_formatting(spark):
+    import random
+    from haulage.functions.expressions import format_currency, format_percent
+    rnd = random.Random(3)
+    values = [rnd.uniform(-1e6, 1e6) for _ in range(1500)] + [round(rnd.uniform(-1e4, 1e4), 2) for _ in range(1500)]
+    values += [rnd.uniform(-5, 5) for _ in range(1500)] + [0.125, 2.675, -0.005, 0.0045, 1.005, 0.0, -0.0]
+    rows = spark.createDataFrame([(v,) for v in values], "x double") \
+        .select("x", format_currency("x").alias("c"), format_percent("x").alias("p")).collect()
+    for r in rows:
+        if r.x == 0:
+            continue
+        assert r.c == f"€{r.x:,.2f}", r.x
+        assert r.p == f"{r.x:.2%}", r.x
