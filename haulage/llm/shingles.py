@@ -1,7 +1,7 @@
 """Word and shingle hashes of whole texts, computed on Arrow buffers.
 
 A word is a run of bytes other than space and the control characters
-tab to carriage return; A-Z count as a-z. Texts are hashed a few megabytes
+tab to carriage return (or other separators); A-Z count as a-z. Texts are hashed a few megabytes
 at a time, so memory follows the longest text, not the batch.
 """
 
@@ -16,8 +16,7 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+WHITE_SPACE = b" \t\n\v\f\r"
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 64, 256, np.uint64)
 _BYTE_CODES[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]
 
@@ -38,7 +37,10 @@ def _powers(base: int, n: int) -> np.ndarray:
 class WordHasher:
     """Hashes the words of texts; keeps its power tables between batches."""
 
-    def __init__(self) -> None:
+    def __init__(self, separators: bytes = WHITE_SPACE, prefixes: tuple[int, ...] = ()) -> None:
+        """``prefixes``: also hash the first so many bytes of each word, after the word itself."""
+        self._prefixes = prefixes
+        self._separates = np.isin(np.arange(256), list(separators))
         self._up = self._down = np.zeros(0, np.uint64)
 
     def _grow(self, n: int) -> None:
@@ -65,7 +67,7 @@ class WordHasher:
         if not n:
             return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
         self._grow(n)
-        space = _IS_SPACE[data]
+        space = self._separates[data]
         edge = np.ones(n + 1, bool)  # a word may start here, or end before here
         edge[1:n] = space[:-1]
         edge[bounds] = True
@@ -75,7 +77,10 @@ class WordHasher:
         ends = np.flatnonzero(~space & edge[1:]) + 1
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * self._up[:n], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * self._down[starts]), np.searchsorted(starts, bounds)
+        offsets = np.searchsorted(starts, bounds) * (1 + len(self._prefixes))
+        until = np.stack([ends, *(np.minimum(starts + k, ends) for k in self._prefixes)], axis=1)
+        own = (sums[until] - sums[starts][:, None]) * self._down[starts][:, None]
+        return mix(own + np.arange(until.shape[1], dtype=np.uint64)).reshape(-1), offsets
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
