@@ -148,20 +148,22 @@ def work_order_service_summary(work_order: DataFrame, sales_order: DataFrame) ->
 # ---------------------------------------------------------------------------
 # Cancellation model.
 
-def cancellation_features(t: Tables) -> DataFrame:
+def cancellation_features(t: Tables, known: F.Column | None = None) -> DataFrame:
     """One row per current order with numeric features and the label.
 
     Features: the customer's cancellation rate over its other orders
     (leave-one-out, so an order never sees its own label), the border
     crossing's rate (same), number of customs services and their total
     price, invoice lines and revenue, request hour and weekday, and days
-    from creation to request. Label: the order has a cancel reason.
+    from creation to request. Label: the order has a cancel reason. Only
+    orders for which ``known`` holds (default: all) count in the rates; an
+    order without customer or border has the neutral rate.
     """
     orders = current_orders(t.sales_order)
     cancelled = F.col("main_cancel_reason_id").isNotNull().cast("double")
     base = orders.select(
-        "id", "customer_id", "border_crossing_id", "stage_id", "order_done_time",
-        cancelled.alias("label"),
+        "id", "customer_id", "border_crossing_id", "stage_id", "order_done_time", "create_date",
+        (F.lit(True) if known is None else known).alias("known"), cancelled.alias("label"),
         F.coalesce(F.hour("date_of_request"), F.lit(-1)).cast("double").alias("request_hour"),
         F.coalesce(F.dayofweek("date_of_request"), F.lit(0)).cast("double").alias("request_weekday"),
         F.coalesce(F.datediff(F.to_date("date_of_request"), F.to_date("create_date")), F.lit(0))
@@ -174,18 +176,14 @@ def cancellation_features(t: Tables) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("lines"),
         F.coalesce(F.sum("total_price"), F.lit(0)).cast("double").alias("revenue"))
 
-    def loo_rate(key: str, name: str) -> DataFrame:
-        stats = base.groupBy(key).agg(F.count(F.lit(1)).alias(f"{name}_n"), F.sum("label").alias(f"{name}_k"))
-        return stats
-
     feats = base.join(services, "id", "left").join(lines, "id", "left")
     for key, name in (("customer_id", "cust"), ("border_crossing_id", "border")):
-        stats = loo_rate(key, name)
+        stats = base.where("known").groupBy(key).agg(F.count("*").alias("n"), F.sum("label").alias("k"))
         feats = feats.join(stats, key, "left")
-        n = F.coalesce(F.col(f"{name}_n"), F.lit(1)) - 1
-        k = F.coalesce(F.col(f"{name}_k"), F.lit(0)) - F.col("label")
+        others, cancelled_others = F.col("n") - F.col("known").cast("int"), F.col("k") - F.when(F.col("known"), F.col("label")).otherwise(0)
         # Smoothed towards 0.5 with one pseudo-observation of each outcome.
-        feats = feats.withColumn(f"{name}_rate", (k + F.lit(1.0)) / (n + F.lit(2.0))).drop(f"{name}_n", f"{name}_k")
+        rate = F.coalesce((cancelled_others + 1.0) / (others + 2.0), F.lit(0.5))
+        feats = feats.withColumn(f"{name}_rate", rate).drop("n", "k")
     return feats.fillna(0.0, subset=["services", "service_value", "lines", "revenue"])
 
 
@@ -208,15 +206,17 @@ def train_cancellation_model(features: DataFrame, max_iter: int = 50):
     return pipeline.fit(closed)
 
 
-def evaluate_cancellation_model(t: Tables, test_fraction: float = 0.2, seed: int = 7) -> dict[str, float]:
-    """Hold out a random share of the closed orders, train on the rest and
-    report area under the ROC curve, log loss and the log loss of always
+def evaluate_cancellation_model(t: Tables, test_fraction: float = 0.2) -> dict[str, float]:
+    """Hold out the latest share of the closed orders, train on the rest
+    (their labels alone enter the rates) and report area under the ROC curve, log loss and the log loss of always
     predicting the training cancellation rate (the bar to beat)."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.functions import vector_to_array
 
-    closed = cancellation_features(t).where(F.col("order_done_time").isNotNull() | (F.col("label") == 1.0))
-    train, test = closed.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    cut = current_orders(t.sales_order).agg(F.percentile_approx("create_date", 1 - test_fraction)).first()[0]
+    earlier = F.col("create_date") < F.lit(cut).cast("timestamp_ntz")
+    closed = cancellation_features(t, earlier).where(F.col("order_done_time").isNotNull() | (F.col("label") == 1.0))
+    train, test = closed.where("known"), closed.where("NOT known")
     model = train_cancellation_model(train)
     scored = model.transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)

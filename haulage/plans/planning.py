@@ -50,8 +50,8 @@ def visible(logistics: F.Column, planning: F.Column, vehicle_count: F.Column) ->
 def open_loads(vehicle_load: DataFrame, lot: DataFrame, lot_vehicle: DataFrame, ref_code: DataFrame,
                client: str | None = DEFAULT_CLIENT) -> DataFrame:
     """Active, unarchived, visible loads of active commodities, one row per
-    open lot (or one row for a load without lots), sorted by route with
-    NULL routes first. ``client=None`` keeps every client."""
+    open lot (or one row for a load without lots). ``client=None`` keeps
+    every client."""
     commodities = codes(ref_code, "commodity", "commodity_id", commodity="name",
                         route_id="parent_id", client_id="other_id", commodity_active="active")
     routes = codes(ref_code, "route", "route_id", route="name")
@@ -91,7 +91,7 @@ def open_loads(vehicle_load: DataFrame, lot: DataFrame, lot_vehicle: DataFrame,
     )
     return shaped.where(
         visible(F.col("logistics"), F.col("planning"), F.col("vehicle_count"))
-    ).orderBy(F.col("route").asc_nulls_first())
+    )
 
 
 def logistics_view(loads: DataFrame, commodity: str | None = None) -> DataFrame:
@@ -195,7 +195,8 @@ def _open_loads(spark: SparkSession, base: str, client: str | None = DEFAULT_CLI
 
 
 def open_loads_query(spark: SparkSession, base: str) -> DataFrame:
-    return _open_loads(spark, base)
+    """One client's open loads, sorted by route with NULL routes first."""
+    return _open_loads(spark, base).orderBy(F.col("route").asc_nulls_first())
 
 
 def logistics_view_query(spark: SparkSession, base: str) -> DataFrame:

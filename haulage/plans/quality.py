@@ -71,12 +71,15 @@ def referential_integrity_report(tables: Tables) -> DataFrame:
     keys = keys.distinct().withColumn("matched", F.lit(True))
 
     joined = counted.join(keys, ["target", "value"], "left")
-    return joined.groupBy("source", "target").agg(
+    checks = F.array(*[F.struct(F.lit(f"{t}.{c}").alias("source"), F.lit(target).alias("target")) for t, c, target in FOREIGN_KEYS])
+    every_check = tables.ref_code.sparkSession.range(1).select(F.inline(checks))
+    found = joined.groupBy("source", "target").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_refs"),
         F.coalesce(F.sum(F.when(F.col("value").isNotNull() & F.col("matched").isNull(), F.col("n"))),
                    F.lit(0)).cast("bigint").alias("dangling"),
     )
+    return every_check.join(found, ["source", "target"], "left").fillna(0)
 
 
 def invoice_line_quality(invoice_line: DataFrame, sales_order: DataFrame) -> DataFrame:

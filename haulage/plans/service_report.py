@@ -156,7 +156,7 @@ def run_daily_service_report(spark: SparkSession, base: str, out_folder: str, le
         append_ledger(spark, ledger_path, started, True, "daily_service_report", name)
         return f"{out_folder.rstrip('/')}/{name}"
     except Exception as exc:
-        append_ledger(spark, ledger_path, started, False, "daily_service_report", str(exc)[:500])
+        append_ledger(spark, ledger_path, started, False, "daily_service_report", str(exc))
         raise
 
 

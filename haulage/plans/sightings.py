@@ -365,14 +365,25 @@ def ingest_sightings(sighting: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, rejected
 
 
-def write_ingested(clean: DataFrame, rejected: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Store clean rows partitioned by scrape day and rejected rows with their
-    reason. Both writes replace only the days present in this input, so a
-    rerun on the same input adds no rows."""
+def write_ingested(clean: DataFrame, rejected: DataFrame, clean_path: str, quarantine_path: str, load: str) -> None:
+    """Store clean rows by scrape day and rejected rows with their reason.
+
+    ``load`` names the input, such as the scraper file. Within a day only the
+    rows of the same load are replaced: a rerun adds no rows, and several
+    files of one day stand side by side.
+    """
     from haulage.sources.io import write_partitions
 
-    write_partitions(clean.withColumn("scrape_day", F.to_date("scraped_at")), clean_path, "scrape_day")
-    write_partitions(rejected.withColumn("scrape_day", F.to_date("scraped_at")), quarantine_path, "scrape_day")
+    for rows, path in ((clean, clean_path), (rejected, quarantine_path)):
+        keyed = rows.withColumns({"scrape_day": F.to_date("scraped_at"), "load": F.lit(load)})
+        write_partitions(keyed, path, ["scrape_day", "load"])
+
+
+def read_ingested(spark: SparkSession, clean_path: str) -> DataFrame:
+    """The stored clean sightings; rows that several loads repeat are one, with all their copies."""
+    stored = spark.read.parquet(clean_path)
+    keys = [c for c in stored.columns if c not in ("copies", "load", "scrape_day")]
+    return stored.groupBy(*keys).agg(F.sum("copies").alias("copies"))
 
 
 # ---------------------------------------------------------------------------

@@ -27,8 +27,8 @@ from haulage.operators.reshape import column_widths, interleaved_pivot
 from haulage.sources.tables import Tables
 
 TURNOVER_SINCE = "2024-01-01 00:00:00"
-# Months shown by the wide report (the reporting year after TURNOVER_SINCE).
-REPORT_FIRST_MONTH, REPORT_LAST_MONTH = "2024-01", "2024-12"
+# Months shown by the wide report, up to the latest one with orders.
+REPORT_MONTHS = 12
 
 MONTHLY_TURNOVER_COLUMNS = [
     "sales_depart", "manager", "customer_name", "direction_group", "month",
@@ -167,15 +167,6 @@ def turnover_pivot(monthly: DataFrame, months: list[str] | None = None, formatte
     return wide.orderBy(*[F.col(k).asc_nulls_last() for k in PIVOT_KEYS])
 
 
-def export_turnover_report(pivot: DataFrame, folder: str, file_name: str = "turnover.xlsx") -> DataFrame:
-    """Write the formatted wide report as one workbook with fitted column
-    widths (sorted by its four keys); returns the file manifest."""
-    from haulage.sources.workbooks import write_workbooks
-
-    book = pivot.withColumn("_book", F.lit(file_name))
-    return write_workbooks(book, ["_book"], folder, "_book", order=PIVOT_KEYS)
-
-
 def product_direction_groups(ref_code: DataFrame) -> DataFrame:
     """Every product with its direction name and four-way direction group."""
     return product_directions(ref_code)
@@ -363,11 +354,21 @@ def monthly_turnover_query(spark: SparkSession, base: str) -> DataFrame:
     return monthly_turnover(t.sales_order, t.invoice_line, t.partner, t.ref_code)
 
 
-def turnover_pivot_query(spark: SparkSession, base: str) -> DataFrame:
-    """The wide report over the fixed reporting months (the same columns
-    whatever months hold sales)."""
-    return turnover_pivot(monthly_turnover_query(spark, base),
-                          months=month_range(REPORT_FIRST_MONTH, REPORT_LAST_MONTH))
+def report_window(sales_order: DataFrame, last_month: str | None = None) -> list[str]:
+    """The twelve months up to ``last_month`` ('YYYY-MM'; by default the latest with orders)."""
+    if last_month is None:
+        latest = sales_order.agg(F.max("create_date").alias("d")).select(month_key("d")).first()[0]
+        last_month = latest or TURNOVER_SINCE[:7]
+    year, month = map(int, last_month.split("-"))
+    first = year * 12 + month - REPORT_MONTHS
+    return month_range(f"{first // 12:04d}-{first % 12 + 1:02d}", last_month)
+
+
+def turnover_pivot_query(spark: SparkSession, base: str, last_month: str | None = None) -> DataFrame:
+    """The wide report over twelve months; customers without revenue in them are left out."""
+    months = report_window(Tables(spark, base).sales_order, last_month)
+    monthly = monthly_turnover_query(spark, base).where(F.col("month").isin(months))
+    return turnover_pivot(monthly, months=months)
 
 
 def report_column_widths_query(spark: SparkSession, base: str) -> DataFrame:

@@ -43,7 +43,7 @@ def read_jdbc(spark: SparkSession, url: str, relation: str, properties: dict | N
     return reader.load()
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: str, **options) -> DataFrame:
     """CSV with a header row read with a declared schema (no inference pass)."""
     opts = {"header": "true", "escape": '"', "multiLine": "false", **options}
     return spark.read.schema(schema).options(**opts).csv(path)

@@ -3,6 +3,8 @@ export and the external plate registry kept as spreadsheets."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,22 +20,36 @@ def read_scraper_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scraper CSV files (with a header row) as sighting rows.
 
     The three known columns are read as text and renamed; any other
-    columns are kept as text under their own names. No type inference
-    pass runs over the data: the header alone decides the schema.
+    columns are kept as text under their own names. Files may order their
+    columns differently: files with one header are read together and the
+    groups combined by name. Columns that the export lacks are added:
+    ``scraped_at`` (the file's modification time), ``queue_no`` and
+    ``vehicle_type`` (NULL).
     """
-    header = spark.read.option("header", "true").csv(path).columns
-    schema = ", ".join(f"`{c}` STRING" for c in header)
-    raw = read_csv(spark, path, schema)
-    return raw.select(*[F.col(f"`{c}`").alias(SCRAPER_HEADERS.get(c, c)) for c in header])
+    files = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").collect()]
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for file in sorted(files):
+        layouts.setdefault(tuple(spark.read.option("header", "true").csv(file).columns), []).append(file)
+    tables = []
+    for header, own in layouts.items():
+        raw = read_csv(spark, own, ", ".join(f"`{c}` STRING" for c in header))
+        named = {SCRAPER_HEADERS.get(c, c): F.col(f"`{c}`") for c in header}
+        named.setdefault("scraped_at", F.col("_metadata.file_modification_time"))
+        named["scraped_at"] = named["scraped_at"].cast("timestamp_ntz")
+        named["queue_no"] = named.get("queue_no", F.lit(None)).cast("int")
+        named.setdefault("vehicle_type", F.lit(None).cast("string"))
+        tables.append(raw.select(*[c.alias(n) for n, c in named.items()]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("db_plate_number", T.StringType()),
     T.StructField("db", T.StringType()),
+    T.StructField("listed_on", T.DateType()),
 ])
 
 
 def read_registry_workbooks(spark: SparkSession, path: str, sheet: str | None = "Sheet1") -> DataFrame:
     """External registry spreadsheets (plate in the first column, source label
-    in the second) as one table; every workbook under ``path`` is read."""
+    in the second, listing date in the third) as one table; every workbook under ``path`` is read."""
     return read_workbooks(spark, path, REGISTRY_SCHEMA, sheet=sheet).drop("_source")

@@ -245,6 +245,8 @@ def read_workbooks(spark, path: str, schema: T.StructType, sheet: str | None = N
             for p, content in zip(pdf["path"], pdf["content"]):
                 cells = read_workbook_bytes(bytes(content), sheet)
                 for r in cells[1:] if header else cells:
+                    if any(v is not None for v in r[len(names):]):
+                        raise ValueError(f"{p} has a row with more than the {len(names)} declared columns")
                     vals = [None if v is None else str(v) for v in r[: len(names)]]
                     vals += [None] * (len(names) - len(vals))
                     rows.append(vals + [p])

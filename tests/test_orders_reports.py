@@ -155,3 +155,8 @@ def test_cancellation_model_evaluation(spark, sf001):
     metrics = od.evaluate_cancellation_model(Tables(spark, sf001))
     assert 0.0 <= metrics["auc"] <= 1.0
     assert metrics["log_loss"] <= metrics["base_log_loss"] + 0.01
+
+
+def test_no_border_says_nothing_about_cancellation(spark, sf001):
+    rates = od.cancellation_features(Tables(spark, sf001)).where("border_crossing_id IS NULL").select("label", "border_rate").distinct().collect()
+    assert {r.border_rate for r in rates} == {0.5}

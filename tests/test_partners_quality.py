@@ -2,6 +2,7 @@ import pytest
 
 from haulage.plans import partners as pa
 from haulage.plans import quality as qa
+from haulage.sources.tables import Tables
 from tests.helpers import assert_same_rows
 
 
@@ -130,3 +131,14 @@ def test_network_components_long_chain(spark):
     df = spark.createDataFrame(lines, "id bigint, plate_number string, partner_id bigint, payer_id bigint")
     got = {r.partner_id: (r.component_id, r.size) for r in pa.partner_network_components(df).collect()}
     assert got == brute_components(lines)
+
+
+def test_every_foreign_key_is_reported_for_empty_tables(spark, sf0001):
+    class WithoutCars(Tables):
+        def __getitem__(self, name):
+            table = super().__getitem__(name)
+            return table.limit(0) if name == "lot_vehicle" else table
+
+    rows = qa.referential_integrity_report(WithoutCars(spark, sf0001)).collect()
+    assert len(rows) == len(qa.FOREIGN_KEYS)
+    assert [tuple(r)[2:] for r in rows if r.source == "lot_vehicle.lot_id"] == [(0, 0, 0)]

@@ -1,5 +1,3 @@
-import itertools
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,70 +44,56 @@ def test_plate_rules(spark):
     assert got == [label for _, label in PLATES]
 
 
-def reference_segmentation(kind, C, P, G, T, K, L, M):
-    def eq(a, b):
-        return a is not None and b is not None and a == b
-
-    def ne(a, b):
-        return not eq(a, b)
-
-    rules = [
-        kind == "Order" and eq(C, P) and G is None,
-        kind == "Order" and ne(C, P) and G is None,
-        kind == "Order" and ne(C, P) and ne(P, G) and ne(C, G),
-        kind == "Order" and ne(C, P) and eq(P, G),
-        kind == "Order" and eq(C, P) and ne(P, G),
-        kind == "DB",
-        kind == "TL" and K is None and G is None and ne(T, L) and M is None,
-        kind == "TL" and K is None and G is None and eq(T, L) and M is None,
-        kind == "TL" and K is None and G is None and ne(T, L) and M is not None,
-        kind == "TL" and K is None and ne(G, T) and eq(T, L) and M is None,
-        kind == "TL" and K is None and ne(G, T) and eq(G, L) and M is not None,
-        kind == "TL" and K is None and ne(G, T) and ne(G, L) and ne(T, L) and M is None,
-        kind == "TL" and K is None and ne(G, T) and ne(G, L) and ne(T, L) and M is not None,
-        kind == "TL" and K is not None and G is None and eq(T, L),
-        kind == "TL" and K is not None and G is None and ne(T, L) and M is None,
-        kind == "TL" and K is not None and G is None and ne(T, L) and M is not None,
-        kind == "TL" and K is not None and G is not None and eq(T, L) and M is not None,
-        kind == "TL" and K is not None and G is not None and eq(G, L) and M is not None,
-        kind == "TL" and K is not None and G is not None and ne(T, L) and ne(G, L) and M is None,
-        kind == "TL" and K is not None and G is not None and ne(T, L) and ne(G, L) and M is not None,
-    ]
-    rule = next((i + 1 for i, r in enumerate(rules) if r), None)
-    if kind == "Order":
-        group = "current_clients"
-    elif rule == 6:
-        group = "DB_leads"
-    elif rule == 7:
-        group = "leads_fv_carrier"
-    elif rule is not None and 8 <= rule <= 13:
-        group = "leads_carrier"
-    elif rule is not None and rule >= 14:
-        group = "upsell"
-    elif kind == "No info":
-        group = "no_info_clients"
-    else:
-        group = "Other"
-    return rule, group
-
-
-def test_segmentation_exhaustive(spark):
-    names = [None, "a", "b", "c"]
-    contracts = [None, 1]
-    rows = [
-        (kind, C, P, G, T, K, L, M)
-        for kind in ("Order", "TL", "DB", "No info")
-        for C, P, G, T, L in itertools.product(names, repeat=5)
-        for K, M in itertools.product(contracts, repeat=2)
-    ]
-    df = spark.createDataFrame(rows, "kind string, C string, P string, G string, T string, K bigint, L string, M bigint")
-    cat = category(F.col("kind"), F.col("C"), F.col("P"), F.col("G"), F.col("T"), F.col("K"), F.col("L"), F.col("M"))
-    out = df.withColumn("cat", cat).withColumn("grp", lead_group(F.col("kind"), F.col("cat"))).collect()
-    from haulage.functions.segmentation import CATEGORY_LABELS
-    for r in out:
-        rule, group = reference_segmentation(r.kind, r.C, r.P, r.G, r.T, r.K, r.L, r.M)
-        assert r.cat == (CATEGORY_LABELS[rule - 1] if rule else None), r
-        assert r.grp == group, r
+# One row per case: order carrier, order payer, general payer, line carrier, its
+# contract, last payer, that payer's contract; then category and lead group.
+LEAD_CASES = """
+Order a a - - - - - | order payer is order carrier | current_clients
+Order a b - - - - - | order payer isn't order carrier | current_clients
+Order - - - - - - - | order payer isn't order carrier | current_clients
+Order a b c - - - - | order payer isn't order carrier and isn't contract payer | current_clients
+Order a b b - - - - | order payer isn't order carrier and is contract payer | current_clients
+Order a a b - - - - | order payer is order carrier and isn't contract payer | current_clients
+Order a a a - - - - | - | current_clients
+Order a b a - - - - | - | current_clients
+DB - - - - - - - | DB leads | DB_leads
+TL - - - a - b - | Lead carrier or/and lead payer | leads_fv_carrier
+TL - - - a - - - | Lead carrier or/and lead payer | leads_fv_carrier
+TL - - - a - a - | Lead carrier or new payer or upsell payer | leads_carrier
+TL - - - a - a 1 | - | Other
+TL - - - a - b 1 | Lead carrier, upsell payer or lead new payer | leads_carrier
+TL - - b a - a - | Lead carrier or upsell payer | leads_carrier
+TL - - b a - a 1 | - | Other
+TL - - b a - b 1 | Lead carrier or upsell payer | leads_carrier
+TL - - b a - b - | - | Other
+TL - - b a - c - | Lead carrier, upsell payer or lead new payer | leads_carrier
+TL - - b a - c 1 | Lead carrier or upsell payer | leads_carrier
+TL - - a a - c 1 | - | Other
+TL - - - a 1 a - | Upsell carrier, upsell payer or lead new payer | upsell
+TL - - - a 1 b - | Upsell carrier or lead payer | upsell
+TL - - - a 1 b 1 | Upsell carrier, upsell payer or lead new payer | upsell
+TL - - b a 1 a 1 | Upsell carrier or upsell payer | upsell
+TL - - b a 1 a - | - | Other
+TL - - b a 1 b 1 | Upsell carrier or upsell payer | upsell
+TL - - b a 1 b - | - | Other
+TL - - b a 1 c - | Upsell carrier, upsell payer or lead new payer | upsell
+TL - - b a 1 c 1 | Upsell carrier or payer or lead new payer | upsell
+None - - - - - - - | - | no_info_clients
+"""
+
+
+def test_segmentation_cases(spark):
+    def value(word):
+        return None if word == "-" else word
+
+    rows = []
+    for line in LEAD_CASES.strip().splitlines():
+        facts, wanted, group = line.split(" | ")
+        kind, *parties = facts.split(" ")
+        rows.append(("No info" if kind == "None" else kind, *map(value, parties), value(wanted), group))
+    cases = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in ("kind", *"CPGTKLM", "wanted", "wanted_group")))
+    found = cases.withColumn("cat", category(*[F.col(c) for c in ("kind", *"CPGTKLM")]))
+    for r in found.withColumn("grp", lead_group(F.col("kind"), F.col("cat"))).collect():
+        assert (r.cat, r.grp) == (r.wanted, r.wanted_group), r
 
 
 def test_info_type_order(spark):
@@ -171,14 +155,19 @@ def test_ingest_write_is_idempotent(spark, sf001, scratch):
     raw = spark.read.parquet(f"{sf001}/sighting.parquet")
     clean, rejected = si.ingest_sightings(raw)
     clean_path, bad_path = f"{scratch}/clean", f"{scratch}/bad"
-    si.write_ingested(clean, rejected, clean_path, bad_path)
+    si.write_ingested(clean, rejected, clean_path, bad_path, "first")
     first = spark.read.parquet(clean_path).count()
-    si.write_ingested(clean, rejected, clean_path, bad_path)
+    si.write_ingested(clean, rejected, clean_path, bad_path, "first")
     assert spark.read.parquet(clean_path).count() == first == clean.count()
+    si.write_ingested(clean.limit(5), rejected.limit(0), clean_path, bad_path, "second")
+    both = si.read_ingested(spark, clean_path)
+    assert both.count() == first
+    assert both.agg(F.sum("copies")).first()[0] == clean.unionByName(clean.limit(5)).agg(F.sum("copies")).first()[0]
+    si.write_ingested(clean.limit(0), rejected.limit(0), clean_path, bad_path, "third")
     reasons = {r.reject_reason for r in spark.read.parquet(bad_path).select("reject_reason").distinct().collect()}
     assert reasons <= {"missing plate", "missing url"} and reasons
     total = raw.count()
-    copies = spark.read.parquet(clean_path).agg(F.sum("copies")).first()[0]
+    copies = spark.read.parquet(clean_path).where("load = 'first'").agg(F.sum("copies")).first()[0]
     assert copies + rejected.count() == total
 
 

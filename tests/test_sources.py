@@ -106,7 +106,7 @@ def test_scraper_csv_headers(spark, scratch):
         fh.write('ABC123,https://queue.example/checkpoint/9103,2024-12-01 10:00,5\n')
         fh.write('"AB 1234",https://queue.example/checkpoint/72/,,6\n')
     df = read_scraper_csv(spark, path)
-    assert df.columns == ["plate", "source_url", "queue_admission", "eile"]
+    assert df.columns == ["plate", "source_url", "queue_admission", "eile", "scraped_at", "queue_no", "vehicle_type"]
     rows = df.collect()
     assert rows[0].plate == "ABC123" and rows[1].plate == "AB 1234" and rows[1].queue_admission is None
 
@@ -159,3 +159,15 @@ def test_recommended_conf_scales_partitions():
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(large["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (192 * 2**20) + 1
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_scraper_files_with_other_column_orders(spark, scratch):
+    """Made-up exports of one site whose columns changed places."""
+    from haulage.sources.scraper import read_scraper_csv
+
+    for name, text in (("a.csv", "numeris,tinklapis\nAB1,https://x/72\n"), ("b.csv", "tinklapis,numeris,extra\nhttps://x/73,CD2,z\n")):
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(text)
+    rows = read_scraper_csv(spark, scratch)
+    assert {(r.plate, r.source_url, r.extra) for r in rows.collect()} == {("AB1", "https://x/72", None), ("CD2", "https://x/73", "z")}
+    assert rows.where("scraped_at IS NULL OR queue_no IS NOT NULL").count() == 0

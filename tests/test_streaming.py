@@ -122,3 +122,19 @@ def test_zone_less_arithmetic_ignores_session_zone(spark):
     assert row.micros == 1710037800 * 1_000_000
     assert row.h == 3 + 0.5 / 3600
     assert row.round_trip
+
+
+def test_compaction_keeps_the_latest_version_and_takes_more_batches(spark, scratch):
+    from pyspark.sql import functions as F
+
+    def batch(number, rows, path):
+        spark.createDataFrame(rows, "id long, version long").withColumn("batch", F.lit(number).cast("long")).write.mode("append").parquet(path)
+
+    schema = spark.createDataFrame([], "id long, version long").schema
+    newest = [F.col("version").desc()]
+    batch(0, [(1, 5), (2, 1)], f"{scratch}/log")
+    batch(1, [(1, 4)], f"{scratch}/log")
+    sj.compact_upserts(spark, f"{scratch}/log", ["id"], schema, f"{scratch}/compact", newest)
+    batch(2, [(2, 9)], f"{scratch}/compact")
+    rows = sj.read_upserts(spark, f"{scratch}/compact", ["id"], schema, newest).collect()
+    assert sorted(map(tuple, rows)) == [(1, 5), (2, 9)]

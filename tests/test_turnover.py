@@ -20,7 +20,7 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, query, sql):
 def test_pivot_matches_long_totals(spark, sf001):
     from pyspark.sql import functions as F
     monthly = tv.monthly_turnover_query(spark, sf001)
-    months = tv.month_range(tv.REPORT_FIRST_MONTH, tv.REPORT_LAST_MONTH)
+    months = tv.month_range("2024-01", "2024-12")
     wide = tv.turnover_pivot(monthly, months=months, formatted=False)
     long_total = monthly.dropna(subset=tv.PIVOT_KEYS).agg(F.sum("monthly_total")).first()[0]
     wide_total = wide.select(sum(F.col(f"`monthly_total_{m}`") for m in months).alias("t")) \
@@ -124,17 +124,14 @@ def test_customer_direction_mix_matches_reference_sql(spark, sf001, duck_sf001):
     assert_same_rows(tv.customer_direction_mix_query(spark, sf001), duck_sf001, tv.CUSTOMER_DIRECTION_MIX_SQL)
 
 
-def test_turnover_report_workbook(spark, sf001, scratch):
-    import os
+def test_report_covers_the_twelve_months_up_to_any(spark):
+    from pyspark.sql import functions as F
 
-    from haulage.sources.workbooks import read_workbook_bytes
-    pivot = tv.turnover_pivot_query(spark, sf001)
-    out = tv.export_turnover_report(pivot, "file://" + scratch).collect()
-    assert out[0].rows == pivot.count()
-    cells = read_workbook_bytes(open(os.path.join(scratch, "turnover.xlsx"), "rb").read())
-    assert cells[0] == pivot.columns
-    first = pivot.first()
-    assert cells[1][:4] == list(first)[:4] and cells[1][4] == first[4]
+    orders = spark.createDataFrame([("2025-03-09",), (None,)], "d string").select(F.col("d").cast("timestamp_ntz").alias("create_date"))
+    months = tv.report_window(orders)
+    assert (months[0], months[-1], len(months)) == ("2024-04", "2025-03", 12)
+    assert tv.report_window(orders, "2024-12") == tv.report_window(orders.limit(0), "2024-12") == tv.month_range("2024-01", "2024-12")
+    assert len(tv.report_window(orders.limit(0))) == 12
 
 
 def test_change_measures_against_python(spark):
