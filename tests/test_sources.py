@@ -118,7 +118,7 @@ def test_registry_workbooks(spark, scratch):
         .withColumn("file", F.lit("registry.xlsx"))
     write_workbooks(book, ["file"], "file://" + os.path.join(scratch, "reg"), "file").collect()
     got = sorted(tuple(r) for r in read_registry_workbooks(spark, os.path.join(scratch, "reg")).collect())
-    assert got == [("ABC123", "fleet list"), ("XY9876", None)]
+    assert got == [("ABC123", "fleet list", None), ("XY9876", None, None)]
 
 
 def test_workbook_numbers_are_numeric_cells(spark):
