@@ -68,13 +68,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node id of
     its connected component.
 
-    ``edges`` has columns ``src`` and ``dst``. Each round takes, for every
+    ``edges`` has columns ``src`` and ``dst``; both directions of an edge come
+    from one evaluation, since a second one may span the same components by
+    other edges. Each round takes, for every
     node, the least label among itself and its neighbours, then shortcuts
     labels (a node adopts its label's label), which halves long chains per
     round. Stops when no label changes. Returns ``node, component``.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = _cut(und.where(F.col("src") != F.col("dst")).distinct())
+    both = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    und = _cut(edges.where(F.col("src") != F.col("dst")).select(F.inline(both)).distinct())
     labels = _cut(
         und.select(F.col("src").alias("node")).union(und.select("dst")).distinct()
         .withColumn("label", F.col("node"))
