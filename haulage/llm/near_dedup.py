@@ -17,7 +17,9 @@ How the work stays bounded:
 * tasks return spanning links, never all pairs of a group. Posting lists
   beyond ``LIST_ROWS`` join their documents to one cluster unseen, and
   clusters beyond ``BLOCK_ROWS`` are compared block against block in
-  separate tasks, so no link is lost and no group meets in one task.
+  separate tasks, so no link is lost and no group meets in one task;
+* groups are read in the order of their ids, so a task that runs again after
+  a lost executor returns the same links.
 """
 
 from __future__ import annotations
@@ -223,7 +225,7 @@ def near_duplicates(
         "doc", F.transform("shared", lambda x: F.struct(x["k"].alias("k"), x["token"].alias("token"))).alias("shared"),
         F.explode(F.slice("shared", 1, F.size("shared") - MATCHES + 1)).alias("at"))
     lists = prefix.where(F.col("at.n") <= LIST_ROWS).select(F.col("at.token").alias("token"), "doc", "shared")
-    collisions = lists.repartition("token").sortWithinPartitions("token").mapInArrow(_colliding, "src long, dst long")
+    collisions = lists.repartition("token").sortWithinPartitions("token", "doc").mapInArrow(_colliding, "src long, dst long")
     unseen = prefix.where(F.col("at.n") > LIST_ROWS).select(F.col("at.first").alias("src"), F.col("doc").alias("dst"))
     clusters = connected_components(collisions.union(unseen)).checkpoint()
 
@@ -238,7 +240,7 @@ def near_duplicates(
     )
     where = ["cluster", "left", "right"]
     links = (
-        docs.join(members, "doc").repartition(*where).sortWithinPartitions(*where)
+        docs.join(members, "doc").repartition(*where).sortWithinPartitions(*where, "doc")
         .mapInArrow(_alike(words, percent), "src long, dst long")
     )
     groups = connected_components(links)
