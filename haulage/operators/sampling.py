@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY_SLICES = 1 << 16
+
 
 def uniform_key(seed: int, *cols: str) -> Column:
     """A repeatable pseudo-random number in [0, 1) per row, from a hash of
@@ -19,27 +21,24 @@ def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float = 0
     (``n`` = stratum size), drawn uniformly without replacement; NULL is a
     stratum of its own. Adds ``stratum_lines`` (= n).
 
-    Rows are ranked by a hashed uniform key. To avoid sorting a whole
-    (possibly huge) stratum, only rows under a per-stratum threshold a few
-    standard deviations above the needed share are ranked; strata where
-    that leaves too few candidates (very unlikely) rank all their rows.
+    The rows with the smallest hashed keys are taken. A histogram of the keys
+    tells in which slice each stratum's sample ends: rows of earlier slices
+    are in, and only that slice is ranked, so no stratum is sorted whole.
     """
-    base = df.withColumn("_s", F.col(stratum)).withColumn("_u", uniform_key(seed, key))
+    base = df.withColumn("_s", F.col(stratum)).withColumn("_u", uniform_key(seed, key)) \
+        .withColumn("_slice", F.floor(F.col("_u") * KEY_SLICES))
+    in_stratum = Window.partitionBy("_s")
     scaled = int(round(fraction * 1_000_000))
-    sizes = base.groupBy("_s").agg(F.count(F.lit(1)).alias("stratum_lines")).select(
-        F.col("_s").alias("_s1"), "stratum_lines",
-        F.greatest(F.lit(minimum).cast("bigint"),
-                   F.floor((F.col("stratum_lines") * scaled + 500_000) / 1_000_000).cast("bigint")).alias("_k"),
-    ).withColumn(
-        "_t", F.least(F.lit(1.0), (F.col("_k") + F.sqrt(F.col("_k")) * 6 + 20) / F.col("stratum_lines"))
+    wanted = F.floor((F.col("stratum_lines") * scaled + 500_000) / 1_000_000).cast("bigint")
+    ends = (
+        base.groupBy("_s", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.sum("_n").over(in_stratum.orderBy("_slice")) - F.col("_n"))
+        .withColumn("stratum_lines", F.sum("_n").over(in_stratum))
+        .withColumn("_left", F.least(F.greatest(F.lit(minimum), wanted), "stratum_lines") - F.col("_before"))
+        .where(F.col("_left").between(1, F.col("_n")))
+        .select(F.col("_s").alias("_of"), F.col("_slice").alias("_last"), "_left", "stratum_lines")
     )
-    keyed = base.join(sizes, F.col("_s").eqNullSafe(F.col("_s1"))).drop("_s1")
-    first = keyed.where(F.col("_u") < F.col("_t"))
-    found = first.groupBy("_s").agg(F.count(F.lit(1)).alias("_c")).select(F.col("_s").alias("_s2"), "_c")
-    short = sizes.join(found, F.col("_s1").eqNullSafe(F.col("_s2")), "left") \
-        .where(F.coalesce(F.col("_c"), F.lit(0)) < F.col("_k")).select(F.col("_s1").alias("_s3"))
-    rest = keyed.where(F.col("_u") >= F.col("_t")).join(short, F.col("_s").eqNullSafe(F.col("_s3")), "left_semi")
-    candidates = first.unionByName(rest)
-    w = Window.partitionBy("_s").orderBy("_u", key)
-    picked = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_k"))
-    return picked.drop("_s", "_u", "_k", "_t", "_r")
+    keyed = base.join(ends, F.col("_s").eqNullSafe(F.col("_of")))
+    ranked = keyed.where("_slice = _last").withColumn("_r", F.row_number().over(in_stratum.orderBy("_u", key)))
+    picked = keyed.where("_slice < _last").unionByName(ranked.where("_r <= _left").drop("_r"))
+    return picked.drop("_s", "_u", "_slice", "_of", "_last", "_left")

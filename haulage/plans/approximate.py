@@ -48,18 +48,13 @@ def approx_heavy_plates(sighting: DataFrame, share: float = 0.01) -> DataFrame:
     """Plates holding at least ``share`` of the named sighting rows.
 
     Counts per plate are exact (a map-side combined aggregate is as cheap
-    as a sketch here), which is inside any allowed error; the total is one
-    scalar brought to the driver.
+    as a sketch here), which is inside any allowed error; the total is the
+    sum of these counts, taken in the same plan.
     """
-    named = sighting.where(non_blank("plate"))
-    per_plate = named.groupBy("plate").agg(F.count(F.lit(1)).alias("n"))
-    total = named.count()
-    if total == 0:
-        return per_plate.select("plate", F.col("n").cast("double").alias("approx_count"),
-                                F.lit(0.0).alias("approx_share")).where(F.lit(False))
-    return per_plate.where(F.col("n") >= F.lit(share * total)).select(
-        "plate", F.col("n").cast("double").alias("approx_count"),
-        (F.col("n") / F.lit(float(total))).alias("approx_share"))
+    per_plate = sighting.where(non_blank("plate")).groupBy("plate").agg(F.count(F.lit(1)).alias("n"))
+    total = per_plate.agg(F.sum("n").cast("double")).scalar()
+    return per_plate.where(F.col("n") >= share * total).select(
+        "plate", F.col("n").cast("double").alias("approx_count"), (F.col("n") / total).alias("approx_share"))
 
 
 def approx_monthly_active_customers(sales_order: DataFrame, invoice_line: DataFrame, ref_code: DataFrame,

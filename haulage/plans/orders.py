@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from haulage.functions.expressions import hours_between, month_key
 from haulage.operators.quantiles import exact_rank_value, lower_median_rank
 from haulage.operators.relational import codes, current_orders
+from haulage.sources.io import checkpoint_root, stamp
 from haulage.sources.tables import SCHEMAS, Tables
 
 ORDER_COLUMNS = [
@@ -249,7 +250,10 @@ def order_cancellation_model(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def order_state_merge_query(spark: SparkSession, base: str) -> DataFrame:
-    return order_state(Tables(spark, base).sales_order)
+    """Merge the extract into a new current-state table and return that table."""
+    target = f"{checkpoint_root(spark)}/order_state/{stamp()}"
+    merge_order_state(spark, Tables(spark, base).sales_order, target)
+    return read_order_state(spark, target).select(*ORDER_COLUMNS)
 
 
 def stage_funnel_monthly_query(spark: SparkSession, base: str) -> DataFrame:

@@ -164,6 +164,7 @@ def write_backfill(spark: SparkSession, backfill: DataFrame, path: str, ledger_p
     """Write the backfill partitioned by report_day (replacing only the days
     it holds) and append one ledger row per day written."""
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    backfill = backfill.persist()
     write_partitions(backfill, path, "report_day", files_per_partition=1)
     days = backfill.select("report_day").distinct()
     rows = days.select(
@@ -171,11 +172,15 @@ def write_backfill(spark: SparkSession, backfill: DataFrame, path: str, ledger_p
         F.lit("service_report_backfill").alias("job"), F.col("report_day").cast("string").alias("detail"),
     )
     rows.coalesce(1).write.mode("append").parquet(ledger_path)
+    backfill.unpersist()
 
 
 # ---------------------------------------------------------------------------
 
 def daily_service_report_query(spark: SparkSession, base: str) -> DataFrame:
+    """Write the workbook and its ledger row to a new folder and return the report's rows."""
+    root = f"{checkpoint_root(spark)}/daily_service_report/{stamp()}"
+    run_daily_service_report(spark, base, f"{root}/reports", f"{root}/ledger")
     return daily_service_report(Tables(spark, base))
 
 

@@ -28,6 +28,7 @@ from haulage.functions.expressions import (
 from haulage.functions.plates import plate_country
 from haulage.functions.segmentation import category, info_type, lead_group
 from haulage.operators.relational import codes, current_orders, semi_join
+from haulage.sources.io import checkpoint_root, stamp
 from haulage.sources.tables import Tables
 
 # Border checkpoints of the queue site: (code, display name, border country).
@@ -121,19 +122,20 @@ def last_order_per_plate(sighting: DataFrame, sales_order: DataFrame, transport_
     orders = current_orders(sales_order).where(
         F.col("stage_id").isin(*stages) & F.col("truck_plate_number_id").isNotNull()
     )
-    line_orders = orders.groupBy("truck_plate_number_id").agg(
-        F.count_distinct("id").alias("truck_total_orders"))
-    lines = transport_line.select(F.col("id").alias("truck_plate_number_id"), "plate_number")
-    plated = _on_sighted(orders.join(lines, "truck_plate_number_id"), "plate_number", sighting)
-    last = plated.groupBy("plate_number").agg(F.max("id").alias("last_order_id"))
-    chosen = last.join(
-        orders.select(F.col("id").alias("last_order_id"), "order_done_time", "customer_name",
-                      "customer_id", "truck_plate_number_id"), "last_order_id")
+    # Orders are read once: each line's last order and count first, then the
+    # latest of the lines that share a plate.
+    last = F.struct(F.col("id").alias("last_order_id"), "order_done_time", "customer_name", "customer_id")
+    per_line = orders.groupBy("truck_plate_number_id").agg(
+        F.max_by(last, "id").alias("last"), F.count("id").alias("truck_total_orders"))
+    lines = _on_sighted(transport_line.select(F.col("id").alias("truck_plate_number_id"), "plate_number"),
+                        "plate_number", sighting)
+    chosen = per_line.join(lines, "truck_plate_number_id").groupBy("plate_number").agg(
+        F.max_by(F.struct("last", "truck_total_orders"), F.col("last.last_order_id")).alias("of")
+    ).select("plate_number", "of.last.*", "of.truck_total_orders").where(F.col("last_order_id").isNotNull())
     contracts = partner.select(F.col("id").alias("customer_id"),
                                F.col("signed_contract_id").alias("last_order_payer_contract"))
     return (
         chosen.join(contracts, "customer_id", "left")
-        .join(line_orders, "truck_plate_number_id", "left")
         .select(F.col("plate_number").alias("last_order_truck_plate"), "last_order_id", "order_done_time",
                 F.col("customer_name").alias("last_order_payer"), "last_order_payer_contract",
                 "truck_total_orders")
@@ -241,24 +243,38 @@ def sighting_lead_segmentation(t: Tables, as_of: str = RECENT_AS_OF, salt_bucket
     return enrich_sightings(t.sighting, lead_profiles(t, as_of=as_of), salt_buckets)
 
 
-def lead_group_summary(leads: DataFrame) -> DataFrame:
+def lead_traffic(t: Tables, as_of: str = RECENT_AS_OF) -> DataFrame:
+    """Sightings per plate and border country, with the plate's carrier and
+    lead labels (one row per profile row of the plate).
+
+    Sightings are counted before the join, so a plate seen a billion times
+    takes part in it with one row per country.
+    """
+    seen = decode_border(t.sighting).groupBy("plate", "border_country").agg(
+        F.count(F.lit(1)).alias("sightings"), F.max("scraped_at").alias("last_seen"))
+    labels = lead_profiles(t, as_of=as_of).select("profile_plate", "tl_carrier", *UNKNOWN_PLATE_LABELS)
+    return seen.join(labels, F.col("plate") == F.col("profile_plate"), "left").drop("profile_plate") \
+        .fillna(UNKNOWN_PLATE_LABELS)
+
+
+def lead_group_summary(traffic: DataFrame) -> DataFrame:
     """Enriched sightings and distinct plates per lead group, info type and border country."""
-    return leads.groupBy("lead_group", "info_type", "border_country").agg(
-        F.count(F.lit(1)).alias("sightings"),
+    return traffic.groupBy("lead_group", "info_type", "border_country").agg(
+        F.sum("sightings").alias("sightings"),
         F.count_distinct("plate").alias("plates"),
     )
 
 
-def carrier_lead_board(leads: DataFrame) -> DataFrame:
+def carrier_lead_board(traffic: DataFrame) -> DataFrame:
     """Per transport-line carrier seen at the border: distinct sighted
     plates, sightings, the latest sighting and its lead groups, so sales can
     work through carriers rather than single plates. Sightings of plates
     without a transport line are left out."""
-    known = leads.where(F.col("tl_carrier").isNotNull())
+    known = traffic.where(F.col("tl_carrier").isNotNull())
     return known.groupBy("tl_carrier").agg(
         F.count_distinct("plate").alias("plates"),
-        F.count(F.lit(1)).alias("sighting_rows"),
-        F.max("scraped_at").alias("last_seen"),
+        F.sum("sightings").alias("sighting_rows"),
+        F.max("last_seen").alias("last_seen"),
         F.array_sort(F.collect_set("lead_group")).alias("lead_groups"),
         F.count_distinct("border_country").alias("border_countries"),
     )
@@ -408,11 +424,11 @@ def sighting_lead_segmentation_query(spark: SparkSession, base: str) -> DataFram
 
 
 def lead_group_summary_query(spark: SparkSession, base: str) -> DataFrame:
-    return lead_group_summary(sighting_lead_segmentation_query(spark, base))
+    return lead_group_summary(lead_traffic(Tables(spark, base)))
 
 
 def carrier_lead_board_query(spark: SparkSession, base: str) -> DataFrame:
-    return carrier_lead_board(sighting_lead_segmentation_query(spark, base))
+    return carrier_lead_board(lead_traffic(Tables(spark, base)))
 
 
 def plate_country_by_border_query(spark: SparkSession, base: str) -> DataFrame:
@@ -428,7 +444,11 @@ def sighting_border_decode_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sighting_ingest_query(spark: SparkSession, base: str) -> DataFrame:
-    return ingest_sightings(Tables(spark, base).sighting)[0]
+    """Store the clean and the rejected sightings in a new folder and return the clean table."""
+    clean, rejected = ingest_sightings(Tables(spark, base).sighting)
+    root = f"{checkpoint_root(spark)}/sighting_ingest/{stamp()}"
+    write_ingested(clean, rejected, f"{root}/clean", f"{root}/quarantine", "sighting")
+    return spark.read.schema(clean.schema).parquet(f"{root}/clean").select(clean.columns)
 
 
 def border_daily_queue_query(spark: SparkSession, base: str) -> DataFrame:

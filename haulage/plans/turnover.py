@@ -24,6 +24,7 @@ from haulage.functions.expressions import (
 )
 from haulage.operators.relational import codes, current_orders
 from haulage.operators.reshape import column_widths, interleaved_pivot
+from haulage.sources.io import checkpoint_root, stamp, write_partitions
 from haulage.sources.tables import Tables
 
 TURNOVER_SINCE = "2024-01-01 00:00:00"
@@ -123,8 +124,6 @@ def month_range(first: str, last: str) -> list[str]:
 def write_monthly_turnover(monthly: DataFrame, path: str) -> None:
     """Store the monthly turnover partitioned by month; a rerun replaces
     only the months it recomputed."""
-    from haulage.sources.io import write_partitions
-
     write_partitions(monthly, path, "month")
 
 
@@ -313,14 +312,12 @@ def customer_turnover_forecast(sales_order: DataFrame, invoice_line: DataFrame,
     """
     revenue = customer_month_revenue(sales_order, invoice_line).withColumn("m", _month_index(F.col("month")))
     if as_of_month is None:
-        last_m = revenue.agg(F.max("m")).first()[0]
-        if last_m is None:
-            last_m = 0
+        last_m = revenue.agg(F.max("m")).scalar()
     else:
         y, mo = map(int, as_of_month.split("-"))
-        last_m = y * 12 + mo - 1
-    revenue = revenue.where(F.col("m") <= last_m)
-    spans = revenue.groupBy("customer_id").agg(F.min("m").alias("first_m")).withColumn("last_m", F.lit(last_m))
+        last_m = F.lit(y * 12 + mo - 1)
+        revenue = revenue.where(F.col("m") <= last_m)
+    spans = revenue.groupBy("customer_id").agg(F.min("m").alias("first_m")).withColumn("last_m", last_m)
     spans = spans.withColumn("start_m", F.greatest("first_m", F.col("last_m") - (history_months - 1)))
     grid = spans.select("customer_id", "last_m", F.explode(F.sequence("start_m", "last_m")).alias("m"))
     series = grid.join(revenue.select("customer_id", "m", "revenue"), ["customer_id", "m"], "left") \
@@ -349,11 +346,19 @@ def customer_turnover_forecast(sales_order: DataFrame, invoice_line: DataFrame,
 # ---------------------------------------------------------------------------
 # Entry points over a folder of tables.
 
-def monthly_turnover_query(spark: SparkSession, base: str) -> DataFrame:
+def _monthly_turnover(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return monthly_turnover(t.sales_order, t.invoice_line, t.partner, t.ref_code)
 
 
+def monthly_turnover_query(spark: SparkSession, base: str) -> DataFrame:
+    """Store the report by month in a new folder and return the stored table."""
+    monthly = _monthly_turnover(spark, base)
+    path = f"{checkpoint_root(spark)}/monthly_turnover/{stamp()}"
+    write_monthly_turnover(monthly, path)
+    return spark.read.schema(monthly.schema).parquet(path).select(monthly.columns)
+
+
 def report_window(sales_order: DataFrame, last_month: str | None = None) -> list[str]:
     """The twelve months up to ``last_month`` ('YYYY-MM'; by default the latest with orders)."""
     if last_month is None:
@@ -367,7 +372,7 @@ def report_window(sales_order: DataFrame, last_month: str | None = None) -> list
 def turnover_pivot_query(spark: SparkSession, base: str, last_month: str | None = None) -> DataFrame:
     """The wide report over twelve months; customers without revenue in them are left out."""
     months = report_window(Tables(spark, base).sales_order, last_month)
-    monthly = monthly_turnover_query(spark, base).where(F.col("month").isin(months))
+    monthly = _monthly_turnover(spark, base).where(F.col("month").isin(months))
     return turnover_pivot(monthly, months=months)
 
 

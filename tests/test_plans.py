@@ -5,6 +5,7 @@ depend on the number of shuffle partitions."""
 import pytest
 
 from haulage.plans import attachments, orders, partners, planning, quality, service_report, sightings, turnover
+from haulage.sources.tables import Tables
 
 JOBS = [
     turnover.monthly_turnover_query, turnover.direction_group_monthly_totals_query,
@@ -38,7 +39,8 @@ def test_report_filters_reach_the_scan(spark, sf0001):
 
 
 def test_turnover_reads_only_needed_columns(spark, sf0001):
-    text = plan_text(turnover.monthly_turnover_query(spark, sf0001))
+    t = Tables(spark, sf0001)
+    text = plan_text(turnover.monthly_turnover(t.sales_order, t.invoice_line, t.partner, t.ref_code))
     scans = [line for line in text.splitlines() if "sales_order.parquet" in line or "ReadSchema" in line]
     joined = " ".join(scans)
     assert "trailer_plate_number" not in joined and "detailed_cancel_reason_name" not in joined

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from haulage.functions.plates import plate_country
 from haulage.functions.segmentation import category, info_type, lead_group
 from haulage.plans import sightings as si
+from haulage.sources.tables import Tables
 from tests.helpers import assert_same_rows
 
 
@@ -183,7 +184,11 @@ def test_carrier_lead_board_against_brute_force(spark, sf001):
         w["groups"].add(r.lead_group)
         if r.border_country is not None:
             w["bc"].add(r.border_country)
-    got = {r.tl_carrier: r for r in si.carrier_lead_board(leads).collect()}
+    traffic = si.lead_traffic(Tables(spark, sf001))
+    keys = ["lead_group", "info_type", "border_country"]
+    summary = leads.groupBy(*keys).agg(F.count("*"), F.count_distinct("plate"))
+    assert sorted(map(repr, map(tuple, si.lead_group_summary(traffic).collect()))) == sorted(map(repr, map(tuple, summary.collect())))
+    got = {r.tl_carrier: r for r in si.carrier_lead_board(traffic).collect()}
     assert set(got) == set(want)
     for k, w in want.items():
         g = got[k]
@@ -203,7 +208,6 @@ def test_plate_country_by_border_is_consistent(spark, sf001):
 
 
 def test_salted_enrichment_gives_the_same_rows(spark, sf001):
-    from haulage.sources.tables import Tables
     t = Tables(spark, sf001)
     plain = si.sighting_lead_segmentation(t).collect()
     salted = si.sighting_lead_segmentation(t, salt_buckets=7).collect()

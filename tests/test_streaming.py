@@ -138,3 +138,15 @@ def test_compaction_keeps_the_latest_version_and_takes_more_batches(spark, scrat
     batch(2, [(2, 9)], f"{scratch}/compact")
     rows = sj.read_upserts(spark, f"{scratch}/compact", ["id"], schema, newest).collect()
     assert sorted(map(tuple, rows)) == [(1, 5), (2, 9)]
+
+
+def test_command_line_stream_goes_on_where_it_stopped(spark, sf0001, scratch):
+    from haulage import cli
+    base = os.path.join(scratch, "tables")
+    staging, files, target = split_copy(spark, sf0001, base, "sighting")
+    args = ["sighting_known_plate_stream", "--tables", base, "--out", f"{scratch}/out", "--checkpoint", f"{scratch}/ckpt"]
+    for some in (files[:2], files[2:]):
+        release(staging, some, target)
+        assert cli.main(args) == 0
+    want = sj.known_plate_matches(spark.read.parquet(staging), spark.read.parquet(f"{sf0001}/transport_line.parquet"))
+    assert normalise_rows(spark.read.parquet(f"{scratch}/out").collect()) == normalise_rows(want.collect())
