@@ -146,7 +146,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labels = labels.select("doc_id", "toxic").where("toxic IS NOT NULL").where(~held_out(F.col("doc_id")))
     counts = labels.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     confirmed = _sample(labels.where("toxic = 1").select("doc_id").distinct(), TOXIC_SAMPLE, counts["toxic"])
-    toxic = docs.join(confirmed, "doc_id", "left_semi").checkpoint()
+    toxic = docs.join(F.broadcast(confirmed), "doc_id", "left_semi").checkpoint()  # about TOXIC_SAMPLE ids
     others = _sample(docs, UNLABELLED_SAMPLE, docs.select("doc_id").count()).checkpoint()
     words = _choose_words(toxic, others)
     weights = fit(_matrix(toxic, words), _matrix(others, words), counts["toxic"] / counts["n"] if counts["n"] else 0.0)
