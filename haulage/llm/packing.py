@@ -16,20 +16,24 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm.byte_bpe import build_model, encoder, read_vocabulary
+from haulage.llm.byte_bpe import SPLIT_PATTERN, build_model, encoder, read_vocabulary
 
 SEQUENCE_TOKENS = 1024
 #: Tokens at which attention costs as much as the dense layers of a model 1,024 wide.
 EVEN_TOKENS = 6 * 1024
 #: Ends every document.
 END_ID = 0
+#: Rows whose tokens a task holds at a time.
+BLOCK_ROWS = 1000
 
 Piece = tuple[int, int, int]  # document, start, length
 Place = tuple[int, int, int, int, int]  # document, start, length, sequence, offset
@@ -77,6 +81,22 @@ def split_by_powers(pieces: list[Piece], first_sequence: int) -> list[Place]:
     return places
 
 
+@lru_cache(maxsize=1)
+def encoding(tokens: tuple[bytes, ...]) -> tiktoken.Encoding:
+    """The worker's tokenizer, kept between tasks."""
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text: str, coder: tiktoken.Encoding) -> bytes:
+    """The token ids of a whole text as little-endian unsigned 32-bit integers."""
+    try:
+        return coder.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False).tobytes()
+    except ValueError:  # its splitter gives up on about a million white-space characters in a row
+        tokens = [coder.decode_single_token_bytes(i) for i in range(coder.n_vocab)]
+        return encoder(build_model(tokens)).encode([text])[0]
+
+
 def pack_documents(
     docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", room: int = SEQUENCE_TOKENS
 ) -> DataFrame:
@@ -89,10 +109,11 @@ def pack_documents(
     are the closing 0 alone; repeated rows are packed each; an empty table
     gives no pieces.
     """
-    model = build_model(read_vocabulary(vocabulary))
+    vocabulary_bytes = tuple(read_vocabulary(vocabulary))
     end = np.array([END_ID], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = encoding(vocabulary_bytes)
         sequence = TaskContext.get().partitionId() << 40
         waiting: list[tuple[object, bytes, int, int]] = []  # id, tokens, start, length
 
@@ -105,14 +126,14 @@ def pack_documents(
                 ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
         id_type = pa.int64()
-        for batch in batches:
+        for batch in (b.slice(i, BLOCK_ROWS) for b in batches for i in range(0, b.num_rows, BLOCK_ROWS)):
             id_type = batch["id"].type
             known = [(i, ids) for i, ids, _, _ in waiting]
             pieces = [(d, start, n) for d, (_, _, start, n) in enumerate(waiting)]
             places: list[Place] = []
-            for i, ids in zip(batch["id"].to_pylist(), encoder(model).encode(batch["text"].to_pylist()), strict=True):
-                known.append((i, ids + end))
-                tokens = len(ids) // 4 + 1
+            for i, text in zip(batch["id"].to_pylist(), batch["text"], strict=True):
+                known.append((i, token_ids(text.as_py() or "", coder) + end))
+                tokens = len(known[-1][1]) // 4
                 whole = tokens // room
                 places += [(len(known) - 1, room * k, room, sequence + k, 0) for k in range(whole)]
                 sequence += whole

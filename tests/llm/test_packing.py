@@ -4,7 +4,8 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from haulage.llm.packing import balance, cost, pack_documents, split_by_powers
+from haulage.llm.byte_bpe import read_vocabulary
+from haulage.llm.packing import balance, cost, encoding, pack_documents, split_by_powers, token_ids
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -33,6 +34,13 @@ def test_every_token_lies_in_one_full_sequence(documents):
     assert sum(sum(n for _, n in s) < 1024 for s in sequences.values()) <= 3 * 10
 
 
+def test_very_long_runs_are_encoded_whole():
+    vocabulary = tuple(read_vocabulary(VOCABULARY))
+    for text in (" " * 1_500_000 + "x", "<|endoftext|> y"):
+        ids = np.frombuffer(token_ids(text, encoding(vocabulary)), "<u4")
+        assert b"".join(vocabulary[i] for i in ids) == text.encode()
+
+
 def test_costs_are_balanced():
     rng = random.Random(2)
     pieces = [(i, 0, rng.choice([900, 30, 200, 400])) for i in range(2000)]
