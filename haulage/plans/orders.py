@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulage.functions.expressions import hours_between, month_key
@@ -146,6 +146,36 @@ def work_order_service_summary(work_order: DataFrame, sales_order: DataFrame) ->
     )
 
 
+def customer_retention_cohorts(sales_order: DataFrame, invoice_line: DataFrame) -> DataFrame:
+    """Customers by the month of their first order: how many order again in
+    each later month, and their revenue there.
+
+    A cohort has a row for every month up to the last one with an order,
+    also where none of its customers ordered. Orders are reduced to one row
+    per customer and month before customers are compared.
+    """
+    orders = current_orders(sales_order).where(F.col("customer_id").isNotNull()) \
+        .select("id", "customer_id", F.trunc("create_date", "month").alias("month"))
+    revenue = invoice_line.groupBy(F.col("order_id").alias("id")).agg(F.sum("total_price").alias("revenue"))
+    active = orders.join(revenue, "id", "left").groupBy("customer_id", "month").agg(F.sum("revenue").alias("revenue"))
+    cells = (
+        active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue"))
+        # One row per pair of calendar months is left, few enough for one window over all.
+        .withColumn("last", F.max("month").over(Window.partitionBy(F.lit(0))))
+    )
+    months = cells.where(F.col("cohort") == F.col("month")).select(
+        "cohort", F.col("active_customers").alias("cohort_customers"),
+        F.explode(F.sequence("cohort", "last", F.make_ym_interval(F.lit(0), F.lit(1)))).alias("month"))
+    count = F.coalesce("active_customers", F.lit(0)).cast("bigint")
+    return months.join(cells.drop("last"), ["cohort", "month"], "left").select(
+        month_key("cohort").alias("cohort_month"), month_key("month").alias("month"),
+        F.months_between("month", "cohort").cast("int").alias("months_since"),
+        "cohort_customers", count.alias("active_customers"), (count / F.col("cohort_customers")).alias("retention"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Cancellation model.
 
@@ -275,6 +305,11 @@ def work_order_service_summary_query(spark: SparkSession, base: str) -> DataFram
     return work_order_service_summary(t.work_order, t.sales_order)
 
 
+def customer_retention_cohorts_query(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return customer_retention_cohorts(t.sales_order, t.invoice_line)
+
+
 def order_cancellation_model_query(spark: SparkSession, base: str) -> DataFrame:
     return order_cancellation_model(Tables(spark, base))
 
@@ -342,3 +377,17 @@ SELECT w.name AS service, strftime(o.create_date, '%Y-%m') AS month, COUNT(*) AS
 FROM work_order w JOIN {_CURRENT} o ON o.id = w.order_funnel_id
 GROUP BY 1, 2
 """
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH o AS (SELECT id, customer_id, date_trunc('month', create_date) AS month FROM {_CURRENT} WHERE customer_id IS NOT NULL),
+first AS (SELECT customer_id, MIN(month) AS cohort FROM o GROUP BY customer_id),
+size AS (SELECT cohort, COUNT(*) AS n FROM first GROUP BY cohort),
+grid AS (SELECT cohort, n, unnest(generate_series(cohort::TIMESTAMP, (SELECT MAX(month) FROM o)::TIMESTAMP, INTERVAL 1 MONTH)) AS month FROM size)
+SELECT strftime(g.cohort, '%Y-%m') AS cohort_month, strftime(g.month, '%Y-%m') AS month,
+       date_diff('month', g.cohort, g.month) AS months_since, g.n AS cohort_customers,
+       COUNT(DISTINCT o.customer_id) AS active_customers, COUNT(DISTINCT o.customer_id) / g.n AS retention,
+       CAST(COALESCE(SUM(l.total_price), 0) AS DECIMAL(28,2)) AS revenue
+FROM grid g LEFT JOIN (SELECT * FROM o JOIN first USING (customer_id)) o ON o.cohort = g.cohort AND o.month = g.month
+LEFT JOIN invoice_line l ON l.order_id = o.id
+GROUP BY g.cohort, g.month, g.n
+"""

@@ -10,10 +10,10 @@ and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulage.functions.expressions import concat_strict, flag_to_int, to_record
+from haulage.functions.expressions import concat_strict, flag_to_int, ntz_micros, to_record
 from haulage.operators.relational import codes
 from haulage.sources.tables import Tables
 
@@ -187,6 +187,39 @@ def lot_vehicle_counts(lot: DataFrame, lot_vehicle: DataFrame) -> DataFrame:
     )
 
 
+def transporter_double_booking(vehicle_load: DataFrame, ref_code: DataFrame) -> DataFrame:
+    """Per car transporter, how many of its active loads overlap, and for how long.
+
+    A load occupies its transporter from ``date_from`` up to ``date_to``,
+    without that moment. Each load is cut at month ends and every month is
+    swept on its own, so a transporter with very many loads is spread over
+    several tasks.
+    """
+    loads = vehicle_load.where(
+        F.col("flag_active") & ~F.col("flag_archive") & F.col("vehicle_id").isNotNull() & (F.col("date_from") < F.col("date_to")))
+    first = F.trunc("date_from", "month")
+    parts = loads.select(
+        "vehicle_id", "date_from", "date_to", first.alias("first"),
+        F.explode(F.sequence(first, F.trunc("date_to", "month"), F.make_ym_interval(F.lit(0), F.lit(1)))).alias("month"))
+    start = F.greatest("date_from", F.col("month").cast("timestamp_ntz"))
+    end = F.least("date_to", F.add_months("month", 1).cast("timestamp_ntz"))
+    begins = (F.col("first") == F.col("month")).cast("int")
+    moments = parts.select("vehicle_id", "month", F.inline(F.array(
+        F.struct(start.alias("moment"), F.lit(1).alias("change"), begins.alias("begun")),
+        F.struct(end.alias("moment"), F.lit(-1).alias("change"), F.lit(0).alias("begun")),
+    ))).groupBy("vehicle_id", "month", "moment").agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+    in_order = Window.partitionBy("vehicle_id", "month").orderBy("moment")
+    swept = moments.withColumns({"busy": F.sum("change").over(in_order), "until": F.lead("moment").over(in_order)})
+    peak = F.min(F.struct((-F.col("busy")).alias("busy"), "moment"))
+    doubled = F.sum(F.when(F.col("busy") > 1, ntz_micros("until") - ntz_micros("moment")).otherwise(0))
+    found = swept.groupBy("vehicle_id").agg(
+        F.sum("begun").alias("loads"), peak.alias("peak"), (doubled / F.lit(3_600_000_000)).alias("double_booked_hours"))
+    vehicles = codes(ref_code, "vehicle", "vehicle_id", nr01="name", nr02="alt_name")
+    return found.join(vehicles, "vehicle_id", "left").select(
+        "vehicle_id", concat_strict("nr01", F.lit("/"), "nr02").alias("registration"), "loads",
+        (-F.col("peak.busy")).alias("peak_loads"), F.col("peak.moment").alias("peak_from"), "double_booked_hours")
+
+
 # ---------------------------------------------------------------------------
 
 def _open_loads(spark: SparkSession, base: str, client: str | None = DEFAULT_CLIENT) -> DataFrame:
@@ -224,6 +257,11 @@ def lot_vehicle_counts_query(spark: SparkSession, base: str) -> DataFrame:
     return lot_vehicle_counts(t.lot, t.lot_vehicle)
 
 
+def transporter_double_booking_query(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return transporter_double_booking(t.vehicle_load, t.ref_code)
+
+
 def commodity_drilldown_query(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     selection = t.ref_code.where(
@@ -293,3 +331,16 @@ WHERE logistics = 1 AND vehicle_count IS NOT NULL
 UNION ALL
 SELECT 'planning' AS view, {', '.join(DRILLDOWN_COLUMNS[1:])} FROM chosen WHERE planning = 1
 """
+
+TRANSPORTER_DOUBLE_BOOKING_SQL = """
+WITH l AS (SELECT * FROM vehicle_load WHERE flag_active AND NOT flag_archive AND vehicle_id IS NOT NULL AND date_from < date_to),
+m AS (SELECT vehicle_id, date_from AS t FROM l UNION SELECT vehicle_id, date_to FROM l),
+s AS (SELECT vehicle_id, t, lead(t) OVER (PARTITION BY vehicle_id ORDER BY t) AS until FROM m),
+b AS (SELECT s.vehicle_id, s.t, s.until, COUNT(*) AS busy FROM s
+      JOIN l ON l.vehicle_id = s.vehicle_id AND l.date_from <= s.t AND s.t < l.date_to GROUP BY ALL),
+p AS (SELECT vehicle_id, MAX(busy) AS peak_loads, arg_min(t, (-busy, t)) AS peak_from,
+             COALESCE(SUM(epoch_us(until) - epoch_us(t)) FILTER (WHERE busy > 1), 0) / 3600000000 AS hours FROM b GROUP BY vehicle_id)
+SELECT p.vehicle_id, r.name || '/' || r.alt_name AS registration,
+       (SELECT COUNT(*) FROM l WHERE l.vehicle_id = p.vehicle_id) AS loads, peak_loads, peak_from, hours AS double_booked_hours
+FROM p LEFT JOIN ref_code r ON r.domain = 'vehicle' AND r.id = p.vehicle_id
+"""

@@ -14,7 +14,7 @@ size is fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulage.functions.expressions import (
@@ -243,16 +243,17 @@ def sighting_lead_segmentation(t: Tables, as_of: str = RECENT_AS_OF, salt_bucket
     return enrich_sightings(t.sighting, lead_profiles(t, as_of=as_of), salt_buckets)
 
 
-def lead_traffic(t: Tables, as_of: str = RECENT_AS_OF) -> DataFrame:
+def lead_traffic(t: Tables, as_of: str = RECENT_AS_OF, sighting: DataFrame | None = None) -> DataFrame:
     """Sightings per plate and border country, with the plate's carrier and
     lead labels (one row per profile row of the plate).
 
     Sightings are counted before the join, so a plate seen a billion times
-    takes part in it with one row per country.
+    takes part in it with one row per country. ``sighting`` replaces the table.
     """
-    seen = decode_border(t.sighting).groupBy("plate", "border_country").agg(
+    sighting = t.sighting if sighting is None else sighting
+    seen = decode_border(sighting).groupBy("plate", "border_country").agg(
         F.count(F.lit(1)).alias("sightings"), F.max("scraped_at").alias("last_seen"))
-    labels = lead_profiles(t, as_of=as_of).select("profile_plate", "tl_carrier", *UNKNOWN_PLATE_LABELS)
+    labels = lead_profiles(t, sighting, as_of).select("profile_plate", "tl_carrier", *UNKNOWN_PLATE_LABELS)
     return seen.join(labels, F.col("plate") == F.col("profile_plate"), "left").drop("profile_plate") \
         .fillna(UNKNOWN_PLATE_LABELS)
 
@@ -265,6 +266,56 @@ def lead_group_summary(traffic: DataFrame) -> DataFrame:
     )
 
 
+def plate_lead_list(traffic: DataFrame) -> DataFrame:
+    """Every plate with its border country and lead labels. ``file_rows``
+    counts a sighting once, however many matches its plate has."""
+    return traffic.select("plate", "border_country", "info_type", "lead_group", F.col("sightings").alias("file_rows")).distinct()
+
+
+def border_trips(sighting: DataFrame, gap_hours: int = 24) -> DataFrame:
+    """Trips per plate: runs of sightings at most ``gap_hours`` (24 or more) apart.
+
+    Sightings of one day always belong together, so only the first and last
+    of each plate's days are compared. Returns plate, first_seen, last_seen.
+    """
+    days = sighting.where(non_blank("plate")).groupBy("plate", F.to_date("scraped_at").alias("day")).agg(
+        F.min("scraped_at").alias("first_seen"), F.max("scraped_at").alias("last_seen"))
+    in_order = Window.partitionBy("plate").orderBy("day")
+    gap = F.make_dt_interval(hours=F.lit(gap_hours))
+    starts = F.coalesce(F.col("first_seen") > F.lag("last_seen").over(in_order) + gap, F.lit(True)).cast("int")
+    return days.withColumn("starts", starts).withColumn("trip", F.sum("starts").over(in_order)) \
+        .groupBy("plate", "trip").agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")).drop("trip")
+
+
+def missed_border_trips(sighting: DataFrame, sales_order: DataFrame, transport_line: DataFrame, partner: DataFrame,
+                        days_before: int = 10) -> DataFrame:
+    """Per carrier, the border trips of its trucks with and without an order of ours.
+
+    A trip is served by an uncancelled order for its plate that was requested
+    at most ``days_before`` days (one or more) before the trip, or during it.
+    Requests are reduced to the first and last of each day: a trip's window is
+    longer than a day, so it holds one of the two if it holds any.
+    """
+    orders = current_orders(sales_order).where(F.col("main_cancel_reason_id").isNull() & F.col("date_of_request").isNotNull())
+    plates = transport_line.select(F.col("id").alias("truck_plate_number_id"), F.col("plate_number").alias("ordered"))
+    requests = orders.join(plates, "truck_plate_number_id").groupBy("ordered", F.to_date("date_of_request").alias("day")).agg(
+        F.min("date_of_request").alias("earliest"), F.max("date_of_request").alias("latest"))
+    since = F.col("first_seen") - F.make_dt_interval(F.lit(days_before))
+    fits = (F.col("plate") == F.col("ordered")) & (F.col("latest") >= since) & (F.col("earliest") <= F.col("last_seen"))
+    trips = border_trips(sighting).join(requests, fits, "left").groupBy("plate", "first_seen", "last_seen").agg(
+        (F.count("ordered") > 0).alias("served"))
+    per_plate = trips.groupBy("plate").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if("served").alias("served_trips"),
+        F.max(F.when(~F.col("served"), F.col("last_seen"))).alias("last_missed"))
+    carriers = transport_line.where(F.col("partner_id").isNotNull()).select(
+        F.col("partner_id").alias("carrier_id"), F.col("plate_number").alias("plate")).distinct()
+    names = partner.select(F.col("id").alias("carrier_id"), F.col("name").alias("carrier_name"))
+    return per_plate.join(carriers, "plate").groupBy("carrier_id").agg(
+        F.sum("trips").alias("trips"), F.sum("served_trips").alias("served_trips"), F.max("last_missed").alias("last_missed"),
+    ).join(names, "carrier_id", "left").select(
+        "carrier_id", "carrier_name", "trips", "served_trips", (F.col("trips") - F.col("served_trips")).alias("missed_trips"), "last_missed")
+
+
 def carrier_lead_board(traffic: DataFrame) -> DataFrame:
     """Per transport-line carrier seen at the border: distinct sighted
     plates, sightings, the latest sighting and its lead groups, so sales can
@@ -427,6 +478,11 @@ def lead_group_summary_query(spark: SparkSession, base: str) -> DataFrame:
     return lead_group_summary(lead_traffic(Tables(spark, base)))
 
 
+def missed_border_trips_query(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return missed_border_trips(t.sighting, t.sales_order, t.transport_line, t.partner)
+
+
 def carrier_lead_board_query(spark: SparkSession, base: str) -> DataFrame:
     return carrier_lead_board(lead_traffic(Tables(spark, base)))
 
@@ -573,3 +629,18 @@ FROM sighting
 WHERE plate IS NOT NULL AND plate <> '' AND source_url IS NOT NULL
 GROUP BY ALL
 """
+
+MISSED_BORDER_TRIPS_SQL = f"""
+WITH s AS (SELECT DISTINCT plate, scraped_at AS t FROM sighting WHERE plate IS NOT NULL AND plate <> ''),
+g AS (SELECT *, CASE WHEN t <= lag(t) OVER (PARTITION BY plate ORDER BY t) + INTERVAL 24 HOUR THEN 0 ELSE 1 END AS starts FROM s),
+n AS (SELECT *, SUM(starts) OVER (PARTITION BY plate ORDER BY t) AS trip FROM g),
+trips AS (SELECT plate, MIN(t) AS a, MAX(t) AS b FROM n GROUP BY plate, trip),
+req AS (SELECT l.plate_number, o.date_of_request AS r FROM {_CURRENT} o JOIN transport_line l ON l.id = o.truck_plate_number_id
+        WHERE o.main_cancel_reason_id IS NULL),
+judged AS (SELECT *, EXISTS (SELECT 1 FROM req WHERE plate_number = plate AND r BETWEEN a - INTERVAL 10 DAY AND b) AS served FROM trips),
+c AS (SELECT DISTINCT partner_id, plate_number FROM transport_line WHERE partner_id IS NOT NULL)
+SELECT c.partner_id AS carrier_id, p.name AS carrier_name, COUNT(*) AS trips, COUNT(*) FILTER (WHERE served) AS served_trips,
+       COUNT(*) FILTER (WHERE NOT served) AS missed_trips, MAX(b) FILTER (WHERE NOT served) AS last_missed
+FROM judged JOIN c ON c.plate_number = plate LEFT JOIN partner p ON p.id = c.partner_id
+GROUP BY c.partner_id, p.name
+"""

@@ -360,17 +360,21 @@ def monthly_turnover_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_window(sales_order: DataFrame, last_month: str | None = None) -> list[str]:
-    """The twelve months up to ``last_month`` ('YYYY-MM'; by default the latest with orders)."""
+    """The twelve months up to ``last_month`` ('YYYY-MM').
+
+    By default all months since the turnover's first one, twelve at least, to the latest with orders.
+    """
     if last_month is None:
+        since = TURNOVER_SINCE[:7]
         latest = sales_order.agg(F.max("create_date").alias("d")).select(month_key("d")).first()[0]
-        last_month = latest or TURNOVER_SINCE[:7]
+        return month_range(since, max(latest or since, f"{since[:4]}-12"))
     year, month = map(int, last_month.split("-"))
     first = year * 12 + month - REPORT_MONTHS
     return month_range(f"{first // 12:04d}-{first % 12 + 1:02d}", last_month)
 
 
 def turnover_pivot_query(spark: SparkSession, base: str, last_month: str | None = None) -> DataFrame:
-    """The wide report over twelve months; customers without revenue in them are left out."""
+    """The wide report over the months of :func:`report_window`; customers without revenue in them are left out."""
     months = report_window(Tables(spark, base).sales_order, last_month)
     monthly = _monthly_turnover(spark, base).where(F.col("month").isin(months))
     return turnover_pivot(monthly, months=months)

@@ -24,7 +24,7 @@ def read_scraper_csv(spark: SparkSession, path: str) -> DataFrame:
     columns differently: files with one header are read together and the
     groups combined by name. Columns that the export lacks are added:
     ``scraped_at`` (the file's modification time), ``queue_no`` and
-    ``vehicle_type`` (NULL).
+    ``vehicle_type`` (NULL). Empty fields are NULL.
     """
     files = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").collect()]
     layouts: dict[tuple[str, ...], list[str]] = {}
@@ -33,7 +33,7 @@ def read_scraper_csv(spark: SparkSession, path: str) -> DataFrame:
     tables = []
     for header, own in layouts.items():
         raw = read_csv(spark, own, ", ".join(f"`{c}` STRING" for c in header))
-        named = {SCRAPER_HEADERS.get(c, c): F.col(f"`{c}`") for c in header}
+        named = {SCRAPER_HEADERS.get(c, c): F.nullif(F.col(f"`{c}`"), F.lit("")) for c in header}
         named.setdefault("scraped_at", F.col("_metadata.file_modification_time"))
         named["scraped_at"] = named["scraped_at"].cast("timestamp_ntz")
         named["queue_no"] = named.get("queue_no", F.lit(None)).cast("int")

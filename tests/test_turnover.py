@@ -124,12 +124,12 @@ def test_customer_direction_mix_matches_reference_sql(spark, sf001, duck_sf001):
     assert_same_rows(tv.customer_direction_mix_query(spark, sf001), duck_sf001, tv.CUSTOMER_DIRECTION_MIX_SQL)
 
 
-def test_report_covers_the_twelve_months_up_to_any(spark):
+def test_report_covers_all_months_or_twelve_up_to_any(spark):
     from pyspark.sql import functions as F
 
     orders = spark.createDataFrame([("2025-03-09",), (None,)], "d string").select(F.col("d").cast("timestamp_ntz").alias("create_date"))
     months = tv.report_window(orders)
-    assert (months[0], months[-1], len(months)) == ("2024-04", "2025-03", 12)
+    assert (months[0], months[-1], len(months)) == ("2024-01", "2025-03", 15)
     assert tv.report_window(orders, "2024-12") == tv.report_window(orders.limit(0), "2024-12") == tv.month_range("2024-01", "2024-12")
     assert len(tv.report_window(orders.limit(0))) == 12
 
