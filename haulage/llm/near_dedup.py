@@ -11,9 +11,9 @@ How the work stays bounded:
 * documents with equal sets are one class from the start, so thousands of
   copies cost one signature;
 * values that a single document has cannot collide. Of the others a
-  document posts only the rarest: a pair with ``MATCHES`` common values
-  must share one of them (prefix), and the rest is compared only for pairs
-  that met there (skip);
+  document posts only the rarest: a pair with enough common values must
+  share one of them (prefix), and the rest is compared only for pairs that
+  met there (skip). How many are enough follows from the wanted likeness;
 * tasks return spanning links, never all pairs of a group. Posting lists
   beyond ``LIST_ROWS`` join their documents to one cluster unseen, and
   clusters beyond ``BLOCK_ROWS`` are compared block against block in
@@ -25,6 +25,7 @@ How the work stays bounded:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ from haulage.llm.shingles import WordHasher, mix, shingle_hashes
 from haulage.operators.graph import connected_components
 
 COORDINATES = 32
-#: Sets that are 0.85 alike collide in fewer coordinates once in a million pairs.
-MATCHES = 16
+#: Share of the pairs just at the wanted likeness that may collide too rarely to be compared.
+MISSED = 1e-6
 LIST_ROWS = 2000
 BLOCK_ROWS = 500
 _PAIRS_AT_ONCE = 1 << 18
@@ -61,6 +62,14 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
+def least_collisions(percent: int) -> int:
+    """In how many coordinates sets that are ``percent`` alike collide, but for ``MISSED`` of them."""
+    alike, fewer, n = percent / 100, 0.0, 0
+    while (fewer := fewer + comb(COORDINATES, n) * alike**n * (1 - alike) ** (COORDINATES - n)) <= MISSED:
+        n += 1
+    return max(n, 1)
+
+
 def _labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each of ``n`` rows, the first row it is connected with by pairs (a, b)."""
     label = np.arange(n)
@@ -110,23 +119,27 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
     yield None
 
 
-def _colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _colliding(matches: int):
     """Spanning links of the pairs in each posting list with enough common coordinates."""
-    for table, starts in _groups(batches, ["token"]):
-        rows = table.num_rows
-        lists = table["shared"].chunk(0)
-        flat = lists.flatten()
-        owner = np.repeat(np.arange(rows), np.diff(lists.offsets.to_numpy()))
-        values = np.zeros((rows, COORDINATES), np.int64)
-        values[owner, pc.struct_field(flat, "k").to_numpy()] = pc.struct_field(flat, "token").to_numpy()
-        label = np.arange(rows)
-        found: list[np.ndarray] = []
-        for a, b in _pairs(starts):
-            same = ((values[a] == values[b]) & (values[a] != 0)).sum(axis=1) >= MATCHES
-            found.append(np.stack([a[same], b[same]]))
-        if found:
-            label = _labels(rows, *np.concatenate(found, axis=1))
-        yield _forest(table["doc"].to_numpy(), label)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in _groups(batches, ["token"]):
+            rows = table.num_rows
+            lists = table["shared"].chunk(0)
+            flat = lists.flatten()
+            owner = np.repeat(np.arange(rows), np.diff(lists.offsets.to_numpy()))
+            values = np.zeros((rows, COORDINATES), np.int64)
+            values[owner, pc.struct_field(flat, "k").to_numpy()] = pc.struct_field(flat, "token").to_numpy()
+            label = np.arange(rows)
+            found: list[np.ndarray] = []
+            for a, b in _pairs(starts):
+                same = ((values[a] == values[b]) & (values[a] != 0)).sum(axis=1) >= matches
+                found.append(np.stack([a[same], b[same]]))
+            if found:
+                label = _labels(rows, *np.concatenate(found, axis=1))
+            yield _forest(table["doc"].to_numpy(), label)
+
+    return link
 
 
 def _pairs(starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -217,15 +230,16 @@ def near_duplicates(
     classes = sketches.where("n_shingles > 0").groupBy(key).agg(F.min("doc").alias("first"))
     heads = sketches.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi")
 
+    matches = least_collisions(percent)
     posted = heads.where("n_shingles > 0").select("doc", F.posexplode("tokens").alias("k", "token"))
     common = posted.groupBy("token").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
     shared = posted.join(common, "token").groupBy("doc").agg(
         F.sort_array(F.collect_list(F.struct("n", "token", "k", "first"))).alias("shared"))
-    prefix = shared.where(F.size("shared") >= MATCHES).select(
+    prefix = shared.where(F.size("shared") >= matches).select(
         "doc", F.transform("shared", lambda x: F.struct(x["k"].alias("k"), x["token"].alias("token"))).alias("shared"),
-        F.explode(F.slice("shared", 1, F.size("shared") - MATCHES + 1)).alias("at"))
+        F.explode(F.slice("shared", 1, F.size("shared") - matches + 1)).alias("at"))
     lists = prefix.where(F.col("at.n") <= LIST_ROWS).select(F.col("at.token").alias("token"), "doc", "shared")
-    collisions = lists.repartition("token").sortWithinPartitions("token", "doc").mapInArrow(_colliding, "src long, dst long")
+    collisions = lists.repartition("token").sortWithinPartitions("token", "doc").mapInArrow(_colliding(matches), "src long, dst long")
     unseen = prefix.where(F.col("at.n") > LIST_ROWS).select(F.col("at.first").alias("src"), F.col("doc").alias("dst"))
     clusters = connected_components(collisions.union(unseen)).checkpoint()
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from haulage.llm import near_dedup
-from haulage.llm.near_dedup import drop_near_duplicates, near_duplicates
+from haulage.llm.near_dedup import drop_near_duplicates, least_collisions, near_duplicates
 
 
 def shingles(text, size=5):
@@ -14,7 +14,7 @@ def shingles(text, size=5):
     return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     sets = {i: shingles(t) for i, t in rows}
     component = {i: i for i in sets}
     changed = True
@@ -23,7 +23,7 @@ def brute_force(rows):
         for a in sets:
             for b in sets:
                 both = len(sets[a] & sets[b])
-                if both and 100 * both >= 85 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                if both and 100 * both >= percent * len(sets[a] | sets[b]) and component[a] != component[b]:
                     component[a] = component[b] = min(component[a], component[b])
                     changed = True
     return {i: (len(sets[i]), component[i], component[i] == i) for i in sets}
@@ -58,6 +58,12 @@ def test_large_groups_are_split_into_lists_and_blocks(documents, monkeypatch):
     assert found(near_duplicates(documents(rows))) == brute_force(rows)
 
 
+def test_lower_limits_compare_more_pairs(documents):
+    assert [least_collisions(p) for p in (100, 85, 80, 1)] == [32, 16, 13, 1]
+    rows = [r for g in range(12) for r in family(random.Random(g), 100 * g, 12, 60, 9)]
+    assert found(near_duplicates(documents(rows), percent=60)) == brute_force(rows, 60)
+
+
 def test_groups_cross_batches():
     batch = pa.RecordBatch.from_pydict({"key": np.repeat(np.arange(400), 17)})
     groups = [

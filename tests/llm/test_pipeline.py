@@ -19,3 +19,11 @@ def test_no_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, sf0001).count() == 0
+
+
+def test_copies_with_two_changed_words_go(spark, documents):
+    """86 of 106 different word sequences are common to both texts: 0.81."""
+    words = [f"w{i}" for i in range(100)]
+    changed = [{"w30": "x", "w60": "y"}.get(w, w) for w in words]
+    docs = documents([(1, " ".join(words)), (2, " ".join(changed)), (3, "something else altogether")])
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()) == [1, 3]
