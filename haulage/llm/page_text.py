@@ -154,7 +154,8 @@ def article_path(wrapper: Element) -> list[str]:
     """Kinds of the parts from the page down to the article.
 
     An element meant for articles is taken where the template has one. Else
-    the way leads down as long as one part holds most of the slots' text.
+    the way leads down as long as one part holds all text, so that what
+    stands before and after a long list or table stays.
     """
 
     def chars(part: Element) -> int:
@@ -173,7 +174,7 @@ def article_path(wrapper: Element) -> list[str]:
     path, part = [], wrapper
     while parts := [c for c in part.children if c.children]:
         largest = max(parts, key=chars)
-        if 2 * chars(largest) <= chars(part):
+        if chars(largest) < chars(part):
             break
         path.append(largest.kind)
         part = largest

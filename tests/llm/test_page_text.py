@@ -23,6 +23,13 @@ def test_article_without_the_rest():
         assert main_text(source, path) == wanted
 
 
+def test_text_around_a_long_part_stays():
+    items = "many more words than around it " * 9
+    for part in ("<ul><li>{}</ul>", "<table><tr><td>{}</table>", "<blockquote>{}</blockquote>", "<div><p>{}</div>"):
+        source = f"<body><nav>Menu</nav><div class=post><p>intro</p>{part.format(items)}<p>end</p></div><footer>us</footer>"
+        assert main_text(source, None) == f"intro\n\n{items.strip()}\n\nend"
+
+
 def test_odd_pages(spark):
     long = "word " * 50_000
     rows = [(1, "http://a.org/1", page(1)), (2, "http://a.org/2", page(2, more="<p>" + long)), (3, "http://a.org/3", None),
