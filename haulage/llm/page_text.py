@@ -1,32 +1,32 @@
 """Main text of web pages by wrappers inferred per host.
 
-Pages of one host share a template. A wrapper is a regular expression
-without alternatives over a page's elements: it starts as one page and is
-aligned with further pages of the host. Where texts differ, a text slot
-takes their place; neighbours of the same kind become a repeated group;
-elements that only some pages have become optional. The text that fills the
-slots shows which part of the template holds the article.
-
-Wrappers are inferred from ``PAGES_PER_HOST`` pages of each host; every
-page is then read in full. A page in which its host's article part is
-missing gets a wrapper of its own.
+Pages made from one template have the same parts around their text. All
+pages of a host with the same parts share a wrapper: a text that each of them
+has in the same place belongs to the template, and any other place is a slot
+that a page fills with text of its own. The main text is what fills the slots
+outside of menus, adverts and the like.
+
+Every page counts for its wrapper. Texts are counted by place, each on its
+own, so the pages of a large host never meet in one task.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.llm.url_rules import url_host
 
-PAGES_PER_HOST = 8
+#: What two pages have in common may be a quotation; from three on it is a template's.
+FEWEST_PAGES = 3
 
 UNREAD = "script style template noscript textarea select button iframe object svg head title"
 PARTS = "html body main article section div header footer nav aside form ul ol dl table figure details dialog fieldset blockquote"
@@ -37,9 +37,11 @@ ASIDE_NAMES = (
     "navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsored subscribe widget"
 )
 ARTICLE_PARTS = "article main"
+#: Parts that make up a template; others, such as lists and tables, also vary within articles.
+FRAME_PARTS = "html body main article section div"
 
-_UNREAD, _PARTS, _INLINE, _ASIDE, _NAMES, _ARTICLE = (
-    frozenset(words.split()) for words in (UNREAD, PARTS, INLINE, ASIDE_PARTS, ASIDE_NAMES, ARTICLE_PARTS))
+_UNREAD, _PARTS, _INLINE, _ASIDE, _NAMES, _ARTICLE, _FRAME = (
+    frozenset(words.split()) for words in (UNREAD, PARTS, INLINE, ASIDE_PARTS, ASIDE_NAMES, ARTICLE_PARTS, FRAME_PARTS))
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(_UNREAD, key=len, reverse=True))})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE)
@@ -48,14 +50,15 @@ _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 
 @dataclass
 class Element:
-    """A part of a page, or a block of text (``text`` set); in a wrapper, with its quantifier."""
+    """A part of a page, or a block of text (``text`` set)."""
 
     kind: str
     text: str | None = None
     children: list[Element] = field(default_factory=list)
-    optional: bool = False
-    repeated: bool = False
-    slot_chars: int = 0
+
+    @property
+    def tag(self) -> str:
+        return self.kind.split(".")[0]
 
     @property
     def aside(self) -> bool:
@@ -64,6 +67,12 @@ class Element:
         return tag in _ASIDE or not _NAMES.isdisjoint(names)
 
 
+def _kind(tag: str, attributes: str) -> str:
+    """A tag with its names; numbers in them, such as an article's, are all the same."""
+    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
+    return ".".join([tag, *re.sub(r"\d+", "0", names).split()])
+
+
 def read_page(source: str) -> Element:
     """The tree of a page's parts and text blocks. Unclosed elements end with the part around them."""
     root = Element("page")
@@ -90,120 +99,79 @@ def read_page(source: str) -> Element:
         if tag not in _PARTS:
             continue
         if not found[2]:
-            names = " ".join(a or b or c for a, b, c in _NAMED.findall(found[4])).lower()
-            open_parts.append(Element(".".join([tag, *names.split()])))
+            open_parts.append(Element(_kind(tag, found[4])))
             open_parts[-2].children.append(open_parts[-1])
         else:
-            same = [i for i, part in enumerate(open_parts) if part.kind.split(".")[0] == tag]
+            same = [i for i, part in enumerate(open_parts) if part.tag == tag]
             del open_parts[same[-1] if same else len(open_parts):]
     block.append(source[at:])
     end_block()
     return root
 
 
-def align(wrapper: Element, page: Element) -> None:
-    """Generalise ``wrapper`` so that it also matches ``page``."""
-    if page.text is not None:
-        if wrapper.text != page.text:
-            wrapper.slot_chars += len(page.text) + len(wrapper.text or "")
-            wrapper.text = None
-        return
-    at, seen = 0, set()
-    for child in page.children:
-        kinds = [c.kind for c in wrapper.children]
-        if at and kinds[at - 1] == child.kind:  # another one of the group before
-            wrapper.children[at - 1].repeated |= id(wrapper.children[at - 1]) in seen
-            match = at - 1
-        elif child.kind in kinds[at:]:
-            match = kinds.index(child.kind, at)
-        else:
-            match = at
-            wrapper.children.insert(at, Element(child.kind, child.text, optional=True))
-        seen.add(id(wrapper.children[match]))
-        align(wrapper.children[match], child)
-        at = match + 1
-    for child in wrapper.children:
-        child.optional |= id(child) not in seen
-
+def elements(page: Element) -> Iterator[tuple[str, Element, bool]]:
+    """All parts and text blocks outside of asides in page order: place, element, and whether an article holds it."""
+    waiting = [("", page, False)]
+    while waiting:
+        place, element, inside = waiting.pop()
+        yield place, element, inside
+        inside |= element.tag in _ARTICLE
+        waiting += [(f"{place}/{c.kind}", c, inside) for c in reversed(element.children) if not c.aside]
 
-def infer_wrapper(pages: list[Element]) -> Element:
-    """The wrapper of pages that share a template."""
-    wrapper = Element("page")
-    for page in pages:
-        align(wrapper, page)
-    if pages:
-        _required(wrapper, pages)
-    return wrapper
 
+def _hash(*words: str) -> int:
+    return int.from_bytes(blake2b("\n".join(words).encode(), digest_size=8).digest(), "little", signed=True)
 
-def _required(wrapper: Element, pages: list[Element]) -> None:
-    """Elements that every page has aren't optional, though the first page had to add them."""
-    for child in wrapper.children:
-        own = [[c for c in p.children if c.kind == child.kind] for p in pages]
-        child.optional = not all(own)
-        _required(child, [c for group in own for c in group])
 
+def page_lines(source: str) -> tuple[int, dict[int, int]]:
+    """Hashes of a page's template and of its texts, each with its place, and the texts' lengths."""
+    found = list(elements(read_page(source)))
+    frame = {place for place, e, _ in found if e.text is None and e.tag in _FRAME}
+    return _hash(*sorted(frame)), {_hash(place, e.text): len(e.text) for place, e, _ in found if e.text is not None}
 
-def expression(wrapper: Element) -> str:
-    """The wrapper as text: ``#`` is a slot, ``?`` optional, ``+`` repeated."""
-    inside = " ".join(map(expression, wrapper.children)) if wrapper.children else "#" if wrapper.text is None else repr(wrapper.text)
-    return f"{wrapper.kind}({inside}){'+' * wrapper.repeated}{'?' * wrapper.optional}"
 
+def main_text(source: str | None, fixed: Collection[int] = ()) -> str:
+    """The text in a page's slots; ``fixed`` has the hashes of texts that belong to templates.
 
-def article_path(wrapper: Element) -> list[str]:
-    """Kinds of the parts from the page down to the article.
-
-    An element meant for articles is taken where the template has one. Else
-    the way leads down as long as one part holds all text, so that what
-    stands before and after a long list or table stays.
+    Where an article element holds most of that text, the rest is left out.
     """
-
-    def chars(part: Element) -> int:
-        return 0 if part.aside else part.slot_chars + len(part.text or "") + sum(map(chars, part.children))
-
-    def named(part: Element) -> list[str] | None:
-        for child in part.children:
-            if child.kind.split(".")[0] in _ARTICLE and chars(child):
-                return [child.kind]
-            if child.text is None and not child.aside and (below := named(child)):
-                return [child.kind, *below]
-        return None
-
-    if path := named(wrapper):
-        return path
-    path, part = [], wrapper
-    while parts := [c for c in part.children if c.children]:
-        largest = max(parts, key=chars)
-        if chars(largest) < chars(part):
-            break
-        path.append(largest.kind)
-        part = largest
-    return path
-
-
-def article_blocks(page: Element, path: list[str]) -> list[str]:
-    """Text blocks of the parts that ``path`` leads to, in page order."""
-    if path:
-        return [b for c in page.children if c.kind == path[0] for b in article_blocks(c, path[1:])]
-    return [b for c in page.children if not c.aside for b in ([c.text] if c.text is not None else article_blocks(c, []))]
-
-
-def main_text(source: str | None, path: list[str] | None) -> str:
-    page = read_page(source or "")
-    blocks = article_blocks(page, path) if path is not None else []
-    return "\n\n".join(blocks or article_blocks(page, article_path(infer_wrapper([page]))))
+    blocks = [(place, e.text, inside) for place, e, inside in elements(read_page(source or "")) if e.text is not None]
+    own = [b for b in blocks if _hash(*b[:2]) not in fixed] if fixed else blocks
+    texts = [text for _, text, _ in own or blocks]
+    article = [text for _, text, inside in own or blocks if inside]
+    return "\n\n".join(article if 2 * sum(map(len, article)) > sum(map(len, texts)) else texts)
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One row per ``host`` of ``pages`` (``host``, ``html``): its ``wrapper`` and the ``path`` to the article."""
-    order = Window.partitionBy("host").orderBy(F.xxhash64("html"), "html")
-    sample = pages.where("html IS NOT NULL").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= PAGES_PER_HOST)
+    """One row per ``host`` of ``pages`` (``host``, ``html``) whose templates have texts of their own: their hashes, ``fixed``.
 
-    def infer(group: pd.DataFrame) -> pd.DataFrame:
-        wrapper = infer_wrapper([read_page(source) for source in group["html"]])
-        return pd.DataFrame({"host": group["host"].iloc[:1], "wrapper": [expression(wrapper)], "path": [article_path(wrapper)]})
+    Pages that have most of their text in common are copies of one article;
+    they don't show what belongs to the template.
+    """
 
-    return sample.select("host", "html").groupBy("host").applyInPandas(infer, "host string, wrapper string, path array<string>")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, template, line, chars = [], [], [], []
+            for i, source in enumerate(batch["html"].to_pylist()):
+                frame, lines = page_lines(source)
+                row += [i] * (len(lines) + 1)
+                template += [frame] * (len(lines) + 1)
+                line += [None, *lines]  # the page as a whole comes first
+                chars += [sum(lines.values()), *lines.values()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["host"].take(pa.array(row, pa.int64())), *(pa.array(x, pa.int64()) for x in (template, line, chars))],
+                ["host", "template", "line", "chars"])
+
+    lines = pages.where("html IS NOT NULL").select("host", "html").mapInArrow(read, "host string, template long, line long, chars long")
+    counts = lines.groupBy("host", "template", "line").agg(F.count("*").alias("pages"), F.sum("chars").alias("chars"))
+    counts = counts.where(F.col("pages") >= FEWEST_PAGES).checkpoint()
+    templates = counts.where("line IS NULL").select("host", "template", "pages", F.col("chars").alias("all_chars"))
+    fixed = (
+        counts.where("line IS NOT NULL").join(templates, ["host", "template", "pages"])
+        .groupBy("host", "template", "all_chars").agg(F.collect_list("line").alias("lines"), F.sum("chars").alias("chars"))
+        .where("2 * chars < all_chars")
+    )
+    return fixed.groupBy("host").agg(F.array_distinct(F.flatten(F.collect_list("lines"))).alias("fixed"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -211,20 +179,28 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     White space inside a block is one space; blocks are joined by an empty
     line. Null and empty pages have an empty text; pages without a url
-    share one wrapper; repeated rows are read each.
+    count as one host; repeated rows are read each.
     """
     rows = pages.select(
         F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(url_host(F.col(url_col)), F.lit("")).alias("host"),
         F.col(html_col).cast("string").alias("html"))
-    paths = infer_wrappers(rows.select("host", "html")).select("host", "path")
+    # Stored, so that Spark knows their size before it decides whether to shuffle the pages.
+    spark = pages.sparkSession
+    folder = f"{spark.sparkContext.getCheckpointDir()}/wrappers-{uuid.uuid4()}"
+    infer_wrappers(rows).write.parquet(folder)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = map(main_text, batch["html"].to_pylist(), batch["path"].to_pylist())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(list(texts), pa.string())], ["id", "url", "text"])
+            fixed: dict[str, frozenset[int]] = {}
+            texts = []
+            for i, (host, source) in enumerate(zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)):
+                if host not in fixed:
+                    fixed[host] = frozenset(batch["fixed"][i].as_py() or ())
+                texts.append(main_text(source, fixed[host]))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    found = rows.join(paths, "host", "left").select("id", "url", "html", "path")
+    found = rows.join(spark.read.parquet(folder), "host", "left").select("id", "url", "host", "html", "fixed")
     return found.mapInArrow(extract, f"id {kind}, url string, text string").withColumnsRenamed({"id": id_col, "url": url_col})
 
 

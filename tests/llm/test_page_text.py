@@ -1,4 +1,4 @@
-from haulage.llm.page_text import article_path, expression, extract_text, infer_wrapper, main_text, read_page
+from haulage.llm.page_text import extract_text, infer_wrappers, main_text, page_lines
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style></head><body class=home><script>t="</p><article>";</script>
 <nav><ul><li><a href="/a>b">Menu</a></ul></nav><div class="ad">Buy this, and much more of it, today and every day!</div>
@@ -10,24 +10,37 @@ def page(n, part="article", more=""):
     return PAGE.format(n=n, part=part, more=more)
 
 
-def test_wrapper_of_two_pages():
-    wrapper = infer_wrapper([read_page(s) for s in ("<div><p>a<p>b</div>", "<div><h2>x</h2><p>a</div><ul><li>1</ul>")])
-    assert expression(wrapper) == "page(div(h2('x')? p(#)+) ul(li('1'))?)"
+def test_wrapper_of_a_template(spark):
+    """Optional and repeated blocks don't make another template; a text that all pages have in one place is fixed."""
+    sources = ["<div><p>a<p>b<p>same</div>", "<div><h2>x</h2><p>cc<p>same</div><ul><li>1</ul>", "<div><p>same<p>long text</div>"]
+    assert len({page_lines(s)[0] for s in sources}) == 1 < len({page_lines(s)[0] for s in (sources[0], "<div><div>a</div></div>")})
+    more = [s.replace("<p>", f"<p>own text {i}<p>", 1) for i, s in enumerate(sources)]
+    [row] = infer_wrappers(spark.createDataFrame([("h", s) for s in more], "host string, html string")).collect()
+    assert [main_text(s, row.fixed) for s in more] == ["own text 0\n\na\n\nb", "x\n\nown text 1\n\ncc\n\n1", "own text 2\n\nlong text"]
+
+
+def test_every_template_of_a_host_counts(spark):
+    """A few pages among many have another template, with a fixed line inside of the article."""
+    common = [(i, f"<div class=teaser><p>Short {i}</div><div class=more><p>Read on, number {i}</div>") for i in range(60)]
+    rare = [(i, f"<div class=teaser><p>Short {i}</div><article id=post-{i}><p>Own words of story {i}<p>Get our app!<p>The end of {i}</article>")
+            for i in range(60, 64)]
+    pages = spark.createDataFrame([(i, f"http://a.org/{i}", s) for i, s in common + rare], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert got == {i: f"Short {i}\n\nRead on, number {i}" for i in range(60)} | {i: f"Own words of story {i}\n\nThe end of {i}" for i in range(60, 64)}
 
 
 def test_article_without_the_rest():
     wanted = "Title 7\n\nOne & two, three four\n\nUné 7"
     for part in ("article", "main", 'div id="x"'):
         source = page(7, part).replace('</div id="x">', "</div>")
-        path = article_path(infer_wrapper([read_page(source), read_page(source.replace("7", "8"))]))
-        assert main_text(source, path) == wanted
+        assert main_text(source) == wanted
 
 
 def test_text_around_a_long_part_stays():
     items = "many more words than around it " * 9
     for part in ("<ul><li>{}</ul>", "<table><tr><td>{}</table>", "<blockquote>{}</blockquote>", "<div><p>{}</div>"):
         source = f"<body><nav>Menu</nav><div class=post><p>intro</p>{part.format(items)}<p>end</p></div><footer>us</footer>"
-        assert main_text(source, None) == f"intro\n\n{items.strip()}\n\nend"
+        assert main_text(source) == f"intro\n\n{items.strip()}\n\nend"
 
 
 def test_odd_pages(spark):
