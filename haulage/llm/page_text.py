@@ -64,7 +64,8 @@ class Element:
     def aside(self) -> bool:
         """Whether its name says that it isn't part of the article."""
         tag, *names = re.split(r"[.\s_-]+", self.kind)
-        return tag in _ASIDE or not _NAMES.isdisjoint(names)
+        # A block named header is a heading.
+        return tag in _ASIDE or not _NAMES.isdisjoint(names if self.text is None else [n for n in names if n != "header"])
 
 
 def _kind(tag: str, attributes: str) -> str:
@@ -95,7 +96,7 @@ def read_page(source: str) -> Element:
             block.append(" ")
             continue
         end_block()
-        kind = "text" if found[2] or tag in _PARTS else tag
+        kind = "text" if found[2] or tag in _PARTS else _kind(tag, found[4])
         if tag not in _PARTS:
             continue
         if not found[2]:

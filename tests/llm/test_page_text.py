@@ -36,6 +36,11 @@ def test_article_without_the_rest():
         assert main_text(source) == wanted
 
 
+def test_named_blocks_inside_of_an_article():
+    source = '<article><h2 class="post-header">Head</h2><p class="ad">Buy!</p><p class=lead>One<p id="newsletter-2">Sign up<p>Two</article>'
+    assert main_text(source) == "Head\n\nOne\n\nTwo"
+
+
 def test_text_around_a_long_part_stays():
     items = "many more words than around it " * 9
     for part in ("<ul><li>{}</ul>", "<table><tr><td>{}</table>", "<blockquote>{}</blockquote>", "<div><p>{}</div>"):
