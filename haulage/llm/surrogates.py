@@ -46,10 +46,31 @@ EMAIL = r"[\p{L}\d._%+-]++@[\p{L}\d-]+(?:\.[\p{L}\d-]+)+"
 SETTING = r"(?i:password|passwd|pwd|token|secret|api[_-]?key)[\"']?\s{0,3}[=:]\s{0,3}[\"']?"
 CREDENTIAL = rf"{SETTING}[^\s\"'=:<>]{{6,}}|AKIA[A-Z0-9]{{16}}(?![A-Z0-9])"
 IP_ADDRESS = r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
-CARD = r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\p{L}\d])"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{2,4}[ .-]\d{3,4}(?![\p{L}\d])|\+\d{8,14}(?!\d)"
+_HEX = "[0-9A-Fa-f]{1,4}"
+IPV6_ADDRESS = (
+    rf"(?:(?:{_HEX}:){{7}}{_HEX}|(?=[A-Fa-f:]*\d)(?:{_HEX}:){{1,7}}:(?:{_HEX}(?::{_HEX}){{0,5}}(?:(?:\.\d{{1,3}}){{3}})?)?)(?!:?[\p{{L}}\d])")
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+    26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN = rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join(rf'(?:{c})\d\d(?:[ -]?[A-Z0-9]){{{n - 4}}}' for n, c in IBAN_COUNTRIES.items())})(?![\p{{L}}\d])"
+#: Groups such as 0044 7911 123456 are a phone number's.
+CARD = r"(?!00\d\d[ -]\d{4}[ -]\d{6}(?![ -]?\d))(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\p{L}\d])"
+COUNTRY_CODE = r"(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_ABROAD = rf"{COUNTRY_CODE}[ .-]?(?:\(0\)[ .-]?)?"
+PHONE = "(?:" + "|".join([
+    rf"(?:{_ABROAD}|0)\d{{1,3}}(?:[ .-]\d{{2,3}}){{2,3}}[ .-]\d{{2}}",  # 06 12 34 56 78
+    r"[6-9]\d{1,2}[ .-]\d{2,3}[ .-]\d{2}[ .-]\d{2}",  # 91 123 45 67
+    rf"(?:{_ABROAD}\(?|\(?0)\d{{2,4}}\)?[ ./-]{{1,3}}\d{{5,9}}",  # 0170 1234567
+    rf"{_ABROAD}\d{{7,12}}",
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{2,4}[ .-]\d{3,4}",
+    r"\+\d{8,14}",
+]) + r")(?![\p{L}\d])"
 #: Entities start where a word does, so most of a text is passed quickly.
-ENTITY = rf"(?<![\p{{L}}\d])(?:{'|'.join([NAME, EMAIL, CREDENTIAL, IP_ADDRESS, CARD, PHONE])})"
+ENTITY = rf"(?<![\p{{L}}\d])(?:{'|'.join([NAME, EMAIL, CREDENTIAL, IP_ADDRESS, IPV6_ADDRESS, IBAN, CARD, PHONE])})"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -61,8 +82,22 @@ def _digits(text: Column) -> Column:
     return F.regexp_replace(text, r"\D", "")
 
 
+def _national(phone: Column) -> Column:
+    """A phone number's digits without country code and leading zero."""
+    return F.regexp_replace(_digits(F.regexp_replace(phone, f"^{COUNTRY_CODE}", "")), "^0", "")
+
+
+def _full_ipv6(address: Column) -> Column:
+    """All eight groups, without leading zeros."""
+    groups = lambda text: F.filter(F.split(text, ":"), lambda g: g != "")
+    left = groups(F.substring_index(address, "::", 1))
+    right = F.when(address.contains("::"), groups(F.substring_index(address, "::", -1))).otherwise(F.array().cast("array<string>"))
+    every = F.concat(left, F.array_repeat(F.lit("0"), 8 - F.size(left) - F.size(right)), right)
+    return F.lower(F.array_join(F.transform(every, lambda g: F.regexp_replace(g, "^0+(?=.)", "")), ":"))
+
+
 def kind_of(mention: Column) -> Column:
-    kinds = {"name": NAME, "email": EMAIL, "ip": IP_ADDRESS, "card": CARD, "phone": PHONE}
+    kinds = {"name": NAME, "email": EMAIL, "ip": IP_ADDRESS, "ipv6": IPV6_ADDRESS, "iban": IBAN, "card": CARD, "phone": PHONE}
     kind = F.when(F.lit(False), "")
     for name, pattern in kinds.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), name)
@@ -75,7 +110,8 @@ def entity_of(mention: Column) -> Column:
     def plain(m: Column, kind: Column) -> Column:
         return (
             F.when(kind == "name", F.regexp_replace(m, r"^\S+ ", "")).when(kind == "email", F.lower(m))
-            .when(kind == "phone", F.right(_digits(m), F.lit(10))).when(kind == "card", _digits(m))
+            .when(kind == "phone", _national(m)).when(kind == "card", _digits(m))
+            .when(kind == "iban", F.regexp_replace(m, "[ -]", "")).when(kind == "ipv6", _full_ipv6(m))
             .when(kind == "credential", F.regexp_replace(m, f"^{SETTING}", "")).otherwise(m)
         )
 
@@ -97,13 +133,14 @@ def _digit(old: Column, n: Column) -> Column:
 
 
 def _new_number(mention: Column, kind: Column, code: Column) -> Column:
-    """Other digits in the same layout, by their place from the right; a phone's country code stays."""
+    """Other digits in the same layout, by their place from the right; letters and a phone's country code stay."""
 
-    def change(c: Column, i: Column) -> Column:
+    def change(c: Column, i: Column, own: Column) -> Column:
         return _let(F.length(_digits(F.substring(mention, i + 2, F.length(mention)))), lambda after: F.when(
-            c.rlike("[0-9]") & ((kind == "card") | (after < 10)), _digit(c, _number(code, after))).otherwise(c))
+            c.rlike("[0-9]") & (after < own), _digit(c, _number(code, after))).otherwise(c))
 
-    return F.array_join(F.transform(F.split(mention, ""), change), "")
+    own_digits = F.length(F.when(kind == "phone", _national(mention)).otherwise(mention))
+    return _let(own_digits, lambda own: F.array_join(F.transform(F.split(mention, ""), lambda c, i: change(c, i, own)), ""))
 
 
 def _new_letters(text: Column, code: Column) -> Column:
@@ -157,9 +194,10 @@ def surrogate(mention: Column, key: str, draw: Column) -> Column:
 
     def change(m: Column, kind: Column, code: Column) -> Column:
         address = F.concat_ws(".", *[(_number(code, i) % 254 + 1).cast("string") for i in range(4)])
+        ipv6 = F.concat_ws(":", *[F.substring(code, 4 * i + 1, 4) for i in range(8)])
         return (
             F.when(kind == "name", _new_person(m, key, draw)).when(kind == "email", _new_email(m, code)).when(kind == "ip", address)
-            .when(kind == "credential", _new_credential(m, code)).otherwise(_new_number(m, kind, code))
+            .when(kind == "ipv6", ipv6).when(kind == "credential", _new_credential(m, code)).otherwise(_new_number(m, kind, code))
         )
 
     return _let(mention, lambda m: _let(kind_of(m), lambda kind: _let(_hash(key, entity_of(m), draw), lambda code: change(m, kind, code))))
