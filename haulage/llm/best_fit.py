@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+
+from haulage.llm.word_bpe import word_encoder
 
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 1024
@@ -28,8 +29,6 @@ OPEN_SEQUENCES = 1024
 END_ID = 1
 #: Rows whose tokens a task holds at a time.
 BLOCK_ROWS = 1000
-#: Characters of encoded chunks kept per Python worker.
-REMEMBERED = 4_000_000
 
 
 class OpenSequences:
@@ -68,36 +67,13 @@ class OpenSequences:
         return sequence, self._room - space
 
 
-class ChunkEncoder:
-    """Encodes texts with a tokenizer that drops white space; remembers the ids of chunks between spaces."""
-
-    def __init__(self, tokenizer: str) -> None:
-        self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._size = 0
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers."""
-        chunks = [t.split(" ") for t in texts]
-        new = list(set().union(*chunks).difference(self._known))
-        coded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(new, coded, strict=True))
-        ids = [b"".join(map(self._known.__getitem__, c)) for c in chunks]
-        self._size += sum(map(len, new))
-        if self._size > REMEMBERED:
-            self._known.clear()
-            self._size = 0
-        return ids
-
-
 def best_fit_pack(
     docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
     room: int = SEQUENCE_TOKENS, open_sequences: int = OPEN_SEQUENCES,
 ) -> DataFrame:
     """Pack every document into sequences of at most ``room`` tokens.
 
-    ``tokenizer_file`` must drop white space and look at no word's neighbours.
+    ``tokenizer_file`` is one of those that ``word_bpe`` reads.
     A document is its token ids and a closing 1; strings of special tokens
     are ordinary text. Returns one row per piece: the id, ``piece`` (from 0),
     ``start`` (its document's tokens before it), ``length``, ``sequence_id``,
@@ -110,7 +86,7 @@ def best_fit_pack(
     end = np.array([END_ID], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = ChunkEncoder(tokenizer)
+        coder = word_encoder(tokenizer)
         sequences = OpenSequences(room, open_sequences, TaskContext.get().partitionId() << 40)
         for batch in (b.slice(i, BLOCK_ROWS) for b in batches for i in range(0, b.num_rows, BLOCK_ROWS)):
             places, ids = [], []

@@ -40,7 +40,7 @@ def read_vocabulary(path: str) -> list[bytes]:
         if path.endswith(".json"):
             model = json.load(file)
             special = {t["id"] for t in model["added_tokens"]}
-            spelled = _bytes_of_characters()
+            spelled = bytes_of_characters()
             ranks = {bytes(spelled[c] for c in t): i for t, i in model["model"]["vocab"].items() if i not in special}
         else:
             ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in file)}
@@ -50,7 +50,7 @@ def read_vocabulary(path: str) -> list[bytes]:
     return tokens
 
 
-def _bytes_of_characters() -> dict[str, int]:
+def bytes_of_characters() -> dict[str, int]:
     """Tokenizer files spell visible bytes as themselves and the others from U+0100 on."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in visible]
