@@ -16,8 +16,7 @@ def brute_force(words):
             while i < len(words) - q and words[i] == words[i + q]:
                 i += 1
             run = words[start:i + q]
-            shorter = any(run[p:] == run[:-p] for p in range(1, q))
-            if i > start and len(run) >= max(6, 4 * q) and not shorter:
+            if i > start and len(run) >= max(6, 4 * q) and not any(run[p:] == run[:-p] for p in range(1, q)):
                 runs.append((start, len(run), q))
             i = max(i, start + 1)
     return sorted(runs, key=lambda r: (r[0], r[2]))
