@@ -1,4 +1,6 @@
-from haulage.llm.page_text import extract_text, infer_wrappers, main_text, page_lines
+import pytest
+
+from haulage.llm.page_text import extract_text, grown, main_text, page_wrapper, read_page
 
 PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style></head><body class=home><script>t="</p><article>";</script>
 <nav><ul><li><a href="/a>b">Menu</a></ul></nav><div class="ad">Buy this, and much more of it, today and every day!</div>
@@ -10,13 +12,62 @@ def page(n, part="article", more=""):
     return PAGE.format(n=n, part=part, more=more)
 
 
-def test_wrapper_of_a_template(spark):
-    """Optional and repeated blocks don't make another template; a text that all pages have in one place is fixed."""
-    sources = ["<div><p>a<p>b<p>same</div>", "<div><h2>x</h2><p>cc<p>same</div><ul><li>1</ul>", "<div><p>same<p>long text</div>"]
-    assert len({page_lines(s)[0] for s in sources}) == 1 < len({page_lines(s)[0] for s in (sources[0], "<div><div>a</div></div>")})
-    more = [s.replace("<p>", f"<p>own text {i}<p>", 1) for i, s in enumerate(sources)]
-    [row] = infer_wrappers(spark.createDataFrame([("h", s) for s in more], "host string, html string")).collect()
-    assert [main_text(s, row.fixed) for s in more] == ["own text 0\n\na\n\nb", "x\n\nown text 1\n\ncc\n\n1", "own text 2\n\nlong text"]
+def wrapper(sources):
+    found = None
+    for source in sources:
+        found = grown(found, page_wrapper(read_page(source)))
+    return found
+
+
+def test_wrappers_have_slots_optional_and_repeated_groups():
+    sources = [f"<div><h2>Offer</h2><p>{w}<p>{w}{w}</div><ul><li>{w}</ul>" for w in ("one", "two", "three")]
+    assert wrapper(sources).expression() == "page[div[h2[=](p[#])+]ul[li[#]]]"
+    sources += ["<div><h2>Offer</h2><table><tr><td>x</table><p>four</div>", "<dl><dt>a<dd>b<dt>c<dd>d</dl><div><p>five</div>"]
+    assert wrapper(sources).expression() == "page[(dl[(dt[=])+(dd[=])+])?div[(h2[=])?(table[td[=]])?(p[#])+](ul[li[#]])?]"
+
+
+def test_only_the_wrapper_tells_text_from_template(spark):
+    """Nothing in the tags says which lines are the site's."""
+    source = "<div class=a1><p>Acme news since 1990</div><div class=b2><h1>Story {0}</h1><h2>In short</h2><p>Words of {0}, at great length and in detail</div><div class=c3>All rights with Acme</div>"
+    pages = [(i, f"http://acme.org/{i}", source.format(f"number {i}")) for i in range(5)] + [(9, "http://other.org/9", source.format("nine"))]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)).collect()}
+    assert got == {i: f"Story number {i}\n\nIn short\n\nWords of number {i}, at great length and in detail" for i in range(5)} | {
+        9: "Acme news since 1990\n\nStory nine\n\nIn short\n\nWords of nine, at great length and in detail\n\nAll rights with Acme"}
+
+
+def test_headings_that_all_pages_have_stay(spark):
+    recipe = "<article><h1>{0}</h1><h2>Ingredients</h2><ul><li>{0} and salt</ul><h2>Method</h2><p>Cook the {0} slowly</article>"
+    pages = [(i, "http://food.org/x", recipe.format(w)) for i, w in enumerate(["rice", "beans", "fish", "kale"])]
+    got = [r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()]
+    assert got == [f"{w}\n\nIngredients\n\n{w} and salt\n\nMethod\n\nCook the {w} slowly" for w in ("rice", "beans", "fish", "kale")]
+
+
+def test_copies_of_an_article_stay_whole(spark):
+    copy = "<article><h1>Same</h1><p>The same words on each page</p><table><tr><td>7</table></article>"
+    pages = [(i, "http://a.org/x", copy if i < 6 else f"<article><h1>Other {i}</h1><p>Words of its own {i}</article>") for i in range(9)]
+    got = {r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).where("page_id < 6").collect()}
+    assert got == {"Same\n\nThe same words on each page\n\n7"}
+
+
+ARTICLE = "<article><h1>Title</h1><p>Some words</p></article>"
+
+
+@pytest.mark.parametrize("source", [
+    "<html><head><title>x</title><body>" + ARTICLE,
+    "<svg-icon></svg-icon>" + ARTICLE,
+    "<svg/>" + ARTICLE + "<iframe src=x />",
+    "<button>" + ARTICLE,
+    f'<body class="single right-sidebar">{ARTICLE}</body>',
+    f'<div class="content with-sidebar">{ARTICLE}</div><div class="right-sidebar"><p>Latest</div>',
+    '<div class="content with-sidebar"><h1>Title</h1><p>Some words</p></div>',
+    f"<form action=/>{ARTICLE}</form><form>Name</form>",
+    "<article><header><h1>Title</h1></header><p>Some words<footer>By A.</footer></article>",
+    f'{ARTICLE}<div class=comments><article class="comment-body"><p>A long comment that says more than the article</article></div>',
+    "<div>" * 3000 + ARTICLE + "</div>" * 3000,
+])
+def test_common_page_shapes(source):
+    assert main_text(source) == "Title\n\nSome words"
+    assert page_wrapper(read_page(source)).pages == 1
 
 
 def test_every_template_of_a_host_counts(spark):
