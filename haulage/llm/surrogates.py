@@ -5,12 +5,16 @@ phone number by other digits in the same layout, an address by another
 address, a name by one of the same gender and script. The surrogate is
 drawn by a keyed hash of the entity, so an entity has the same surrogate
 wherever it occurs, also in another notation, and nobody without the key
-can check a guess.
+can check a guess. The given names and the surname of a person are entities
+of their own: whoever is named Keller has one new surname everywhere.
 
 Two entities may draw the same surrogate, or an entity may draw one that
 exists in the corpus. All entities are compared for this and the later one
-draws again until all are distinct. Such cases are rare; only when there
-are some are the documents joined with them.
+draws again until all are distinct. Names grow with each draw, numbers and
+credentials after some, so the search ends however many there are. Only
+documents with such entities need what was found.
+
+The key travels as data, not as a part of the query plan, which logs show.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY_SETTING = "spark.haulage.surrogateKey"
+#: Draws in the format of the original; later ones get more digits.
+SAME_LENGTH_DRAWS = 8
 
 FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Signora|Г-жа|Госпожа"
 OTHER_TITLES = "Mr|Herr|Monsieur|Señor|Signor|Г-н|Господин"
@@ -168,39 +174,76 @@ def _new_credential(mention: Column, code: Column) -> Column:
     return F.concat(F.regexp_extract(mention, f"^{SETTING}", 0), _let(F.regexp_replace(mention, f"^{SETTING}", ""), change))
 
 
-def _new_person(mention: Column, key: str, draw: Column) -> Column:
-    """A name for the same title and script. First and last names are replaced each on their own."""
+def _name_words(mention: Column) -> Column:
+    return F.split(F.regexp_replace(mention, r"^\S+ ", ""), "[ -]")
+
+
+def _name_parts(mention: Column) -> Column:
+    """The entities of a name with its title: given names by gender, then the surname."""
+    given = F.when(mention.rlike(f"^(?:{FEMALE_TITLES})"), "female:").otherwise("male:")
+    return _let(_name_words(mention), lambda words: F.transform(
+        words, lambda w, i: F.concat(F.when(i == F.size(words) - 1, "surname:").otherwise(given), w)))
+
 
-    def change(names: Column) -> Column:
-        female, cyrillic = mention.rlike(f"^(?:{FEMALE_TITLES})"), F.element_at(names, -1).rlike("[а-яА-Я]")
-        given = lambda n: (
+def _new_name(entity: Column, key: Column, draw: Column) -> Column:
+    """Another given name or surname in the same script; each draw adds a syllable."""
+
+    def change(code: Column, cyrillic: Column) -> Column:
+        surname, female = entity.startswith("surname:"), entity.startswith("female:")
+        syllable = lambda i: F.when(cyrillic, _pick(CYRILLIC_SYLLABLES, _number(code, i))).otherwise(_pick(SYLLABLES, _number(code, i)))
+        syllables = lambda n: F.array_join(F.transform(F.sequence(F.lit(1), n), syllable), "")
+        last = F.concat(F.initcap(syllables(draw + 4)), F.when(~cyrillic, "").when(entity.endswith("а"), "ова").otherwise("ов"))
+        n = _number(code, 0)
+        first = (
             F.when(cyrillic & female, _pick(FEMALE_CYRILLIC_NAMES, n)).when(cyrillic, _pick(OTHER_CYRILLIC_NAMES, n))
             .when(female, _pick(FEMALE_NAMES, n)).otherwise(_pick(OTHER_NAMES, n)))
-        first = F.when(F.size(names) > 1, F.concat(_let(_number(_hash(key, names[0]), 0), given), F.lit(" "))).otherwise("")
-        syllables = lambda words, code: F.initcap(F.concat(*[_pick(words, _number(code, i)) for i in range(4)]))
-        last = lambda code: F.when(cyrillic, F.concat(syllables(CYRILLIC_SYLLABLES, code), F.when(female, "ова").otherwise("ов"))) \
-            .otherwise(syllables(SYLLABLES, code))
-        return F.concat(F.regexp_extract(mention, r"^\S+ ", 0), first, _let(_hash(key, F.element_at(names, -1), draw), last))
+        return F.when(surname, last).when(draw == 0, first).otherwise(F.concat(first, syllables(draw + 1)))
+
+    return _let(_hash(key, entity, draw), lambda code: _let(entity.rlike("[а-яА-Я]"), lambda cyrillic: change(code, cyrillic)))
+
 
-    return _let(F.split(F.regexp_replace(mention, r"^\S+ ", ""), "[ -]"), change)
+def _new_person(mention: Column, key: Column, draw_of: Callable[[Column], Column]) -> Column:
+    """The mention with its title and, word for word, other names."""
+    words = F.transform(_name_parts(mention), lambda entity: _new_name(entity, key, draw_of(entity)))
+    between = F.regexp_extract_all(F.regexp_replace(mention, r"^\S+ ", ""), F.lit("[ -]"), F.lit(0))
+    joined = F.zip_with(words, between, lambda word, mark: F.concat(word, F.coalesce(mark, F.lit(""))))
+    return F.concat(F.regexp_extract(mention, r"^\S+ ", 0), F.array_join(joined, ""))
 
 
-def _hash(key: str, *values: Column) -> Column:
-    return F.sha2(F.concat_ws("|", F.lit(key), *[v.cast("string") for v in values]), 512)
+def _hash(key: Column, *values: Column) -> Column:
+    return F.sha2(F.concat_ws("|", key, *[v.cast("string") for v in values]), 512)
 
 
-def surrogate(mention: Column, key: str, draw: Column) -> Column:
-    """What replaces a mention, at the entity's ``draw``-th attempt."""
+def entities_of(mention: Column) -> Column:
+    """All entities that a mention names: the words of a name, else one."""
+    return F.when(kind_of(mention) == "name", _name_parts(mention)).otherwise(F.array(entity_of(mention)))
 
-    def change(m: Column, kind: Column, code: Column) -> Column:
+
+def surrogate(mention: Column, key: Column, draw_of: Callable[[Column], Column]) -> Column:
+    """What replaces a mention; ``draw_of`` tells how often an entity drew before."""
+
+    def change(m: Column, kind: Column, entity: Column) -> Column:
+        return _let(draw_of(entity), lambda draw: _let(_hash(key, entity, draw), lambda code: F.concat(like(m, kind, code), longer(kind, code, draw))))
+
+    def longer(kind: Column, code: Column, draw: Column) -> Column:
+        more = F.substring(F.translate(F.substring(code, 65, 64), "abcdef", "123456"), F.lit(1), draw - SAME_LENGTH_DRAWS)
+        return F.when((draw <= SAME_LENGTH_DRAWS) | (kind == "email"), "").when(kind.isin("ip", "ipv6"), F.concat(F.lit(":"), more)).otherwise(more)
+
+    def like(m: Column, kind: Column, code: Column) -> Column:
         address = F.concat_ws(".", *[(_number(code, i) % 254 + 1).cast("string") for i in range(4)])
         ipv6 = F.concat_ws(":", *[F.substring(code, 4 * i + 1, 4) for i in range(8)])
         return (
-            F.when(kind == "name", _new_person(m, key, draw)).when(kind == "email", _new_email(m, code)).when(kind == "ip", address)
+            F.when(kind == "email", _new_email(m, code)).when(kind == "ip", address)
             .when(kind == "ipv6", ipv6).when(kind == "credential", _new_credential(m, code)).otherwise(_new_number(m, kind, code))
         )
 
-    return _let(mention, lambda m: _let(kind_of(m), lambda kind: _let(_hash(key, entity_of(m), draw), lambda code: change(m, kind, code))))
+    return _let(mention, lambda m: _let(kind_of(m), lambda kind: F.when(kind == "name", _new_person(m, key, draw_of)).otherwise(
+        _let(entity_of(m), lambda entity: change(m, kind, entity)))))
+
+
+def with_key(rows: DataFrame, key: str) -> DataFrame:
+    """Add the key as column ``_surrogate_key``; plans and event logs don't show its value."""
+    return rows.withColumn("_surrogate_key", rows.sparkSession.createDataFrame([(key,)], "key string").scalar())
 
 
 def repeated_draws(entities: DataFrame, key: str) -> DataFrame:
@@ -211,8 +254,11 @@ def repeated_draws(entities: DataFrame, key: str) -> DataFrame:
     spelling) keeps it; surrogates that are themselves entities are free for none.
     """
     drawn = entities.withColumn("draw", F.lit(0))
+    secret, entity, draw = F.col("_surrogate_key"), F.col("entity"), F.col("draw")
+    name = F.regexp_extract("entity", "^(?:surname|female|male):", 0)
+    taken = F.when(name != "", F.concat(name, _new_name(entity, secret, draw))).otherwise(entity_of(surrogate(F.col("mention"), secret, lambda _: draw)))
     while True:
-        named = drawn.withColumn("taken", entity_of(surrogate(F.col("mention"), key, F.col("draw"))))
+        named = with_key(drawn, key).withColumn("taken", taken).drop("_surrogate_key")
         owners = named.groupBy("taken").agg(F.count("*").alias("n"), F.min(F.struct("draw", "entity"))["entity"].alias("owner"))
         real = named.join(entities.select(F.col("entity").alias("taken")), "taken", "left_semi").select("entity")
         shared = named.join(owners.where("n > 1"), "taken").where("entity <> owner").select("entity")
@@ -227,23 +273,26 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     """``docs`` with surrogates in ``text_col``; all else stays as it is.
 
     ``count_col`` names a column to add with the number of replaced
-    mentions. Null texts stay null; ids don't matter, so they may be null or repeat.
+    mentions. Numbers with the layout of a card count as cards whatever their
+    check digit. Null texts stay null; ids don't matter, so they may be null or repeat.
     """
     found, draws = "_surrogate_mentions", "_surrogate_draws"
     text = F.col(text_col)
     marked = docs.withColumn(found, F.coalesce(F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), F.array()))
-    mentions = marked.select(F.explode(found).alias("mention"))
-    entities = mentions.groupBy(entity_of(F.col("mention")).alias("entity")).agg(F.min("mention").alias("mention")).checkpoint()
+    mentions = marked.select(F.explode(found).alias("mention")).select("mention", F.explode(entities_of(F.col("mention"))).alias("entity"))
+    entities = mentions.groupBy("entity").agg(F.min("mention").alias("mention")).checkpoint()
     repeats = repeated_draws(entities, key).checkpoint()
-    draw = lambda mention: F.lit(0)
+    draw_of = lambda entity: F.lit(0)
     if not repeats.isEmpty():
-        # Draws are looked up by the mentions of a document, not its id.
+        # Draws are looked up by the mentions of a document, not its id. Documents without any are spread by their text.
         lists = marked.where(F.size(found) > 0).select(found).distinct()
-        own = lists.select(found, F.explode(F.array_distinct(F.transform(found, entity_of))).alias("entity")).join(repeats, "entity")
-        own = own.groupBy(found).agg(F.map_from_entries(F.collect_list(F.struct("entity", "draw"))).alias(draws))
-        marked = marked.join(own, found, "left")
-        draw = lambda mention: F.coalesce(F.element_at(F.col(draws), entity_of(mention)), F.lit(0))
-    new = F.transform(found, lambda mention: surrogate(mention, key, draw(mention)))
+        own = lists.select(found, F.explode(F.array_distinct(F.flatten(F.transform(found, entities_of)))).alias("entity")).join(repeats, "entity")
+        own = own.groupBy(found).agg(F.map_from_entries(F.collect_list(F.struct("entity", "draw"))).alias(draws)).withColumnRenamed(found, "_list")
+        listed = F.when(F.size(found) > 0, F.col(found)).otherwise(F.array(F.concat(F.lit("none:"), F.xxhash64(text))))
+        marked = marked.withColumn("_list", listed).join(own, "_list", "left")
+        draw_of = lambda entity: F.coalesce(F.element_at(F.col(draws), entity), F.lit(0))
+    marked = with_key(marked, key)
+    new = F.transform(found, lambda mention: surrogate(mention, F.col("_surrogate_key"), draw_of))
     parts = F.zip_with(F.split(text, ENTITY, -1), new, lambda part, name: F.concat(part, F.coalesce(name, F.lit(""))))
     replaced = F.when(F.size(found) > 0, F.array_join(parts, "")).otherwise(text)
     columns = [replaced.alias(c) if c == text_col else F.col(c) for c in docs.columns]
