@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm.rows import without
+from haulage.llm.rows import once_each
 
 SMALLEST, LARGEST = F.min, F.max
 
@@ -66,10 +66,15 @@ def _decide(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep the document with the smallest id of each set of copies, with all
-    its columns. Rows without an id stay; a repeated id stays once."""
-    found = exact_duplicates(docs, id_col, text_col)
-    return without(docs, found.where("NOT kept").select(id_col), id_col)
+    """Keep the document with the smallest id of each set of copies, with all its columns.
+
+    Rows without an id stay, rows that are equal in id and text stay once,
+    and different texts under one id are judged each.
+    """
+    found = exact_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha256")).distinct()
+    digest = F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)
+    left = docs.withColumn("_digest", digest).join(found, (F.col(id_col) == F.col("_id")) & (F.col("_digest") == F.col("_sha256")), "left_anti")
+    return once_each(left.select(docs.columns), id_col, text_col)
 
 
 def exact_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:

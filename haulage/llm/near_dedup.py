@@ -16,15 +16,17 @@ How the work stays bounded:
   met there (skip). How many are enough follows from the wanted likeness;
 * tasks return spanning links, never all pairs of a group. Posting lists
   beyond ``LIST_ROWS`` join their documents to one cluster unseen, and
-  clusters beyond ``BLOCK_ROWS`` are compared block against block in
-  separate tasks, so no link is lost and no group meets in one task;
+  clusters beyond ``BLOCK_ROWS`` are compared in blocks that are dealt anew
+  a few times. What is still apart then is compared with its whole cluster,
+  so no link is lost, no group meets in one task, and the work for a group
+  of similar texts grows with its size, not with its square;
 * groups are read in the order of their ids, so a task that runs again after
   a lost executor returns the same links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -42,6 +44,8 @@ COORDINATES = 32
 MISSED = 1e-6
 LIST_ROWS = 2000
 BLOCK_ROWS = 500
+#: How often large clusters are dealt into blocks.
+DEALS = 3
 _PAIRS_AT_ONCE = 1 << 18
 
 _rng = np.random.Generator(np.random.PCG64(32))
@@ -193,6 +197,35 @@ def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     return _labels(len(sets), np.concatenate(a), np.concatenate(b))
 
 
+def _confirmed(clusters: DataFrame, links_within: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect all documents of each cluster (``doc``, ``cluster``) that belong together.
+
+    ``links_within`` compares documents that have ``cluster``, ``left`` and
+    ``right`` in common. Clusters beyond ``BLOCK_ROWS`` are dealt into blocks
+    several times, each time otherwise, which connects groups of similar
+    texts. Only documents that are apart from most of their cluster after
+    that are compared with all of it.
+    """
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    sized = clusters.join(sizes, "cluster").checkpoint()
+    block = lambda by, blocks: F.pmod(F.xxhash64("doc", by), F.col(blocks)).cast("int")
+    deals = F.explode(F.sequence(F.lit(0), F.when(F.col("blocks") == 1, 0).otherwise(DEALS - 1)))
+    links = links_within(sized.select("doc", "cluster", "blocks", deals.alias("left")).select(
+        "doc", "cluster", "left", block(F.col("left"), "blocks").alias("right"))).checkpoint()
+    large = sized.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    parts = connected_components(links)
+    large = large.join(parts, F.col("doc") == F.col("node"), "left").select("doc", "cluster", "blocks", F.coalesce("component", "doc").alias("part"))
+    most = large.groupBy("cluster", "part").count().groupBy("cluster").agg(F.max(F.struct("count", "part"))["part"].alias("most"))
+    apart = large.join(most, "cluster").where("part <> most").select("doc", "cluster", "blocks").checkpoint()
+    rest = apart.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("apart_blocks"))
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    ones = apart.join(rest, "cluster").select("doc", "cluster", block(F.lit(-1), "apart_blocks").alias("left"), each("blocks").alias("right"))
+    others = large.join(rest, "cluster").select("doc", "cluster", each("apart_blocks").alias("left"), block(F.lit(-2), "blocks").alias("right"))
+    return links.union(links_within(ones.union(others).distinct()))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 85
 ) -> DataFrame:
@@ -243,21 +276,10 @@ def near_duplicates(
     unseen = prefix.where(F.col("at.n") > LIST_ROWS).select(F.col("at.first").alias("src"), F.col("doc").alias("dst"))
     clusters = connected_components(collisions.union(unseen)).checkpoint()
 
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
-    members = (
-        clusters.join(blocks, "component")
-        .select(F.col("node").alias("doc"), F.col("component").alias("cluster"), "blocks")
-        .select("doc", "cluster", "blocks", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .where("blocks = 1 OR own <> other")
-        .select("doc", "cluster", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"))
-    )
-    where = ["cluster", "left", "right"]
-    links = (
-        docs.join(members, "doc").repartition(*where).sortWithinPartitions(*where, "doc")
-        .mapInArrow(_alike(words, percent), "src long, dst long")
-    )
-    groups = connected_components(links)
+    texts = lambda members: (
+        docs.join(members, "doc").repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right", "doc")
+        .mapInArrow(_alike(words, percent), "src long, dst long"))
+    groups = connected_components(_confirmed(clusters.withColumnsRenamed({"node": "doc", "component": "cluster"}), texts))
     largest = F.max_by(F.struct(*key), F.struct(*key)).alias("s")
     per_doc = sketches.groupBy("doc").agg(largest).select("doc", "s.*")
     component = F.coalesce("component", "first", "doc")

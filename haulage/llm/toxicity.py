@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm.rows import without
 from haulage.llm.shingles import WordHasher
 
 TOXIC_SAMPLE = 4000
@@ -169,13 +168,17 @@ def score(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_co
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Drop documents that score ``REJECT_FROM`` or more, keeping all columns.
+    """Drop rows whose text scores ``REJECT_FROM`` or more, keeping all columns.
 
-    Rows without an id stay; a repeated id stays once, and goes if any of
-    its rows is toxic.
+    Only the text of a row decides, so ids may be null or repeat.
     """
-    scored = score(docs, train(docs, labels))
-    return without(docs, scored.where(F.col("score") >= REJECT_FROM).select("doc_id"))
+    model = train(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.scores(batch["text"]) < REJECT_FROM))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def toxicity_scores_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from haulage.llm import near_dedup
+from haulage.llm.exact_dedup import drop_exact_duplicates
 from haulage.llm.near_dedup import drop_near_duplicates, least_collisions, near_duplicates
 
 
@@ -58,6 +59,22 @@ def test_large_groups_are_split_into_lists_and_blocks(documents, monkeypatch):
     assert found(near_duplicates(documents(rows))) == brute_force(rows)
 
 
+def test_texts_apart_from_their_cluster_keep_their_links(documents, monkeypatch):
+    """Families of which none is similar to another, in one cluster by a frequent value."""
+    monkeypatch.setattr(near_dedup, "LIST_ROWS", 3)
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 6)
+    rng = random.Random(3)
+    shared = " ".join(f"s{i}" for i in range(40))
+    rows = [(i, f"{shared} {t}") for g in range(8) for i, t in family(rng, 100 * g, 9, 30, 3)]
+    assert found(near_duplicates(documents(rows))) == brute_force(rows)
+
+
+def test_different_texts_under_one_id_stay(documents):
+    rows = [(1, "one text about trucks and borders"), (1, "another text about ships"), (1, "another text about ships"), (2, "another text about ships")]
+    assert sorted(r.text[:5] for r in drop_near_duplicates(documents(rows)).collect()) == ["anoth", "one t"]
+    assert sorted((r.doc_id, r.text[:5]) for r in drop_exact_duplicates(documents(rows)).collect()) == [(1, "anoth"), (1, "one t")]
+
+
 def test_lower_limits_compare_more_pairs(documents):
     assert [least_collisions(p) for p in (100, 85, 80, 1)] == [32, 16, 13, 1]
     rows = [r for g in range(12) for r in family(random.Random(g), 100 * g, 12, 60, 9)]
