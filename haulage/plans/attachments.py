@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from haulage.functions.expressions import concat_strict, month_key, ntz_literal, to_text
 from haulage.operators.relational import current_orders
-from haulage.sources.io import write_partitions
+from haulage.sources.io import checkpoint_root, stamp, write_partitions
 from haulage.sources.tables import Tables
 from haulage.sources.workbooks import write_workbooks
 
@@ -163,13 +163,20 @@ def collect_attachments(spark: SparkSession, manifest: DataFrame, store: str, ta
 # ---------------------------------------------------------------------------
 
 def attachment_manifest_query(spark: SparkSession, base: str) -> DataFrame:
+    """Export the manifest as a spreadsheet in a new folder below the checkpoint root; returns its rows."""
     t = Tables(spark, base)
-    return attachment_manifest(t.sales_order, t.order_attachment)
+    manifest = attachment_manifest(t.sales_order, t.order_attachment).checkpoint()
+    export_manifest_workbook(manifest, f"{checkpoint_root(spark)}/attachment_manifest/{stamp()}").collect()
+    return manifest.orderBy("order_id")
 
 
 def attachment_manifest_full_query(spark: SparkSession, base: str) -> DataFrame:
+    """Write the manifest by creation month to a new folder below the checkpoint root; returns its rows."""
     t = Tables(spark, base)
-    return attachment_manifest_full(t.sales_order, t.order_attachment)
+    manifest = attachment_manifest_full(t.sales_order, t.order_attachment, with_month=True)
+    folder = f"{checkpoint_root(spark)}/attachment_manifest_full/{stamp()}"
+    write_manifest_by_month(manifest, folder)
+    return spark.read.schema(manifest.schema).parquet(folder).select(*MANIFEST_COLUMNS)
 
 
 def attachment_coverage_query(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from haulage.functions.expressions import normalise_name
 from haulage.operators.graph import connected_components, follow_links
 from haulage.operators.relational import codes
-from haulage.sources.io import write_csv
+from haulage.sources.io import checkpoint_root, stamp, write_csv
 from haulage.sources.tables import Tables
 
 COMPANY_EXTRACT_COLUMNS = [
@@ -189,14 +189,21 @@ def shared_plates(transport_line: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 
+def _written(extract: DataFrame, name: str) -> DataFrame:
+    """Write an extract to a new CSV folder below the checkpoint root; returns its rows."""
+    rows = extract.checkpoint()
+    write_extract(rows, f"{checkpoint_root(rows.sparkSession)}/{name}/{stamp()}")
+    return rows
+
+
 def company_extract_query(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return company_extract(t.partner, t.ref_code)
+    return _written(company_extract(t.partner, t.ref_code), "company_extract")
 
 
 def contact_extract_query(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return contact_extract(t.partner, t.ref_code)
+    return _written(contact_extract(t.partner, t.ref_code), "contact_extract")
 
 
 def duplicate_company_names_query(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from haulage.functions.expressions import concat_strict, flag_to_int, ntz_micros, to_record
 from haulage.operators.relational import codes
+from haulage.sources.io import checkpoint_root, stamp
 from haulage.sources.tables import Tables
 
 DEFAULT_CLIENT = "ALPENWERK_NORD"
@@ -263,11 +264,14 @@ def transporter_double_booking_query(spark: SparkSession, base: str) -> DataFram
 
 
 def commodity_drilldown_query(spark: SparkSession, base: str) -> DataFrame:
+    """Serve the selected commodity's rows as records in a new folder below the checkpoint root; returns the rows."""
     t = Tables(spark, base)
     selection = t.ref_code.where(
         (F.col("domain") == "commodity") & (F.col("id") == F.lit(DRILLDOWN_COMMODITY_ID))
     ).select("name")
-    return commodity_drilldown(_open_loads(spark, base), selection)
+    rows = commodity_drilldown(_open_loads(spark, base), selection).checkpoint()
+    drilldown_records(rows).write.json(f"{checkpoint_root(spark)}/commodity_drilldown/{stamp()}")
+    return rows
 
 
 # ---------------------------------------------------------------------------

@@ -185,7 +185,11 @@ def daily_service_report_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def service_report_backfill_query(spark: SparkSession, base: str) -> DataFrame:
-    return service_report_backfill(Tables(spark, base))
+    """Write the backfill by day, and its ledger, to a new folder below the checkpoint root; returns its rows."""
+    root = f"{checkpoint_root(spark)}/service_report/{stamp()}"
+    backfill = service_report_backfill(Tables(spark, base))
+    write_backfill(spark, backfill, f"{root}/report", f"{root}/ledger")
+    return spark.read.schema(backfill.schema).parquet(f"{root}/report").select(backfill.columns)
 
 
 def service_report_run_ledger_query(spark: SparkSession, base: str) -> DataFrame:
@@ -194,7 +198,7 @@ def service_report_run_ledger_query(spark: SparkSession, base: str) -> DataFrame
     from haulage.sources.io import read_ledger
 
     root = f"{checkpoint_root(spark)}/service_report/{stamp()}"
-    write_backfill(spark, service_report_backfill_query(spark, base), f"{root}/report", f"{root}/ledger")
+    write_backfill(spark, service_report_backfill(Tables(spark, base)), f"{root}/report", f"{root}/ledger")
     return read_ledger(spark, f"{root}/ledger")
 
 

@@ -36,6 +36,8 @@ _CONTENT_TYPES = (
     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
     '<Override PartName="/xl/worksheets/sheet1.xml" '
     'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+    '<Override PartName="/xl/styles.xml" '
+    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.styles+xml"/>'
     '</Types>'
 )
 _ROOT_RELS = (
@@ -50,10 +52,23 @@ _WORKBOOK_RELS = (
     '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
     '<Relationship Id="rId1" '
     'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
-    'Target="worksheets/sheet1.xml"/></Relationships>'
+    'Target="worksheets/sheet1.xml"/><Relationship Id="rId2" '
+    'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/styles" '
+    'Target="styles.xml"/></Relationships>'
 )
 _MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _EPOCH = dt.datetime(1899, 12, 30)
+# Cell styles by number: 0 plain, 1 date and time, 2 date.
+_STYLES = (
+    f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><styleSheet xmlns="{_MAIN_NS}">'
+    '<numFmts count="2"><numFmt numFmtId="164" formatCode="yyyy\\-mm\\-dd\\ hh:mm:ss"/>'
+    '<numFmt numFmtId="165" formatCode="yyyy\\-mm\\-dd"/></numFmts>'
+    '<fonts count="1"><font/></fonts><fills count="1"><fill/></fills><borders count="1"><border/></borders>'
+    '<cellStyleXfs count="1"><xf/></cellStyleXfs><cellXfs count="3"><xf/>'
+    '<xf numFmtId="164" applyNumberFormat="1"/><xf numFmtId="165" applyNumberFormat="1"/></cellXfs></styleSheet>'
+)
+# Control characters that XML forbids.
+_FORBIDDEN = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 
 def _column_letter(i: int) -> str:
@@ -76,10 +91,10 @@ def _cell(ref: str, value) -> str:
         return f'<c r="{ref}"><v>{value}</v></c>'
     if isinstance(value, (dt.datetime, pd.Timestamp)):
         serial = (pd.Timestamp(value).to_pydatetime().replace(tzinfo=None) - _EPOCH).total_seconds() / 86400
-        return f'<c r="{ref}"><v>{serial}</v></c>'
+        return f'<c r="{ref}" s="1"><v>{serial}</v></c>'
     if isinstance(value, dt.date):
-        return f'<c r="{ref}"><v>{(value - _EPOCH.date()).days}</v></c>'
-    text = escape(str(value))
+        return f'<c r="{ref}" s="2"><v>{(value - _EPOCH.date()).days}</v></c>'
+    text = escape(_FORBIDDEN.sub("", str(value)))
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
@@ -125,6 +140,7 @@ def workbook_bytes(frame: pd.DataFrame, sheet: str = "Sheet1", widths: list[int]
         z.writestr("_rels/.rels", _ROOT_RELS)
         z.writestr("xl/workbook.xml", book_xml)
         z.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
+        z.writestr("xl/styles.xml", _STYLES)
         z.writestr("xl/worksheets/sheet1.xml", sheet_xml)
     return buf.getvalue()
 
