@@ -107,7 +107,7 @@ def test_scraper_csv_headers(spark, scratch):
         fh.write('"AB 1234",https://queue.example/checkpoint/72/,,6\n')
     df = read_scraper_csv(spark, path)
     assert df.columns == ["plate", "source_url", "queue_admission", "eile", "scraped_at", "queue_no", "vehicle_type"]
-    rows = df.collect()
+    rows = sorted(df.collect(), key=lambda r: r.eile)
     assert rows[0].plate == "ABC123" and rows[1].plate == "AB 1234" and rows[1].queue_admission is None
 
 

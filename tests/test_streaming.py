@@ -5,6 +5,7 @@ import pytest
 
 from haulage.plans import orders as od
 from haulage.plans import sightings as si
+from haulage.plans import stays
 from haulage.streaming import jobs as sj
 from haulage.sources.tables import SCHEMAS
 from tests.helpers import assert_same_rows, normalise_rows
@@ -34,6 +35,7 @@ def release(staging, files, target):
     (sj.sighting_known_plate_stream, "sighting", None, sj.SIGHTING_KNOWN_PLATE_STREAM_SQL),
     (sj.border_queue_windows, "sighting", None, sj.BORDER_QUEUE_WINDOWS_SQL),
     (sj.plate_repeat_alerts, "sighting", None, sj.PLATE_REPEAT_ALERTS_SQL),
+    (sj.overstay_alert_stream, "sighting", None, stays.OVERSTAYS_SQL),
     (sj.invoice_stream_monthly_revenue, "invoice_line", None, sj.INVOICE_STREAM_MONTHLY_REVENUE_SQL),
     (sj.order_cdc_stream_merge, "sales_order", None, od.ORDER_STATE_MERGE_SQL),
 ])
@@ -83,7 +85,7 @@ def test_stream_enrichment_equals_batch(spark, sf001, scratch):
 
 
 @pytest.mark.parametrize("job", [sj.sighting_known_plate_stream, sj.border_queue_windows, sj.plate_repeat_alerts,
-                                 sj.invoice_stream_monthly_revenue, sj.order_cdc_stream_merge],
+                                 sj.overstay_alert_stream, sj.invoice_stream_monthly_revenue, sj.order_cdc_stream_merge],
                          ids=lambda j: j.__name__)
 def test_stream_over_empty_source(spark, sf001, scratch, job):
     table = {"invoice_stream_monthly_revenue": "invoice_line", "order_cdc_stream_merge": "sales_order"}.get(
@@ -150,3 +152,33 @@ def test_command_line_stream_goes_on_where_it_stopped(spark, sf0001, scratch):
         assert cli.main(args) == 0
     want = sj.known_plate_matches(spark.read.parquet(staging), spark.read.parquet(f"{sf0001}/transport_line.parquet"))
     assert normalise_rows(spark.read.parquet(f"{scratch}/out").collect()) == normalise_rows(want.collect())
+
+
+def test_scraper_files_are_taken_in_once_whatever_their_header(spark, scratch):
+    """Made-up scraper files with blanks, quotes, commas and changing headers."""
+    def deliver(name, text):
+        os.makedirs(f"{scratch}/files", exist_ok=True)
+        with open(f"{scratch}/files/{name}", "w", encoding="utf-8") as file:
+            file.write(text)
+
+    def run():
+        rows = sj.scraper_file_intake(spark, f"{scratch}/files", f"{scratch}/rows", f"{scratch}/progress", 1)
+        return sorted(map(tuple, rows.collect()), key=str)
+
+    deliver("a.csv", 'numeris,tinklapis,priemimas is eiles,queue_no,vehicle_type\n" aB ""1"", x",u/72,,5,truck\n,u/72,t,,\n,u/72,t,,\n')
+    first = [(' aB "1", x', "u/72", None, 5, "truck"), (None, "u/72", "t", None, None), (None, "u/72", "t", None, None)]
+    assert run() == sorted(first, key=str)
+    assert run() == sorted(first, key=str)
+    deliver("b.csv", 'vehicle_type,extra,plate,source_url\nvehicle_type,extra,plate,source_url\nbus,9,C\\D , u\n')
+    deliver("c.csv", "plate,queue_no\n")
+    second = [("plate", "source_url", None, None, "vehicle_type"), ("C\\D ", " u", None, None, "bus")]
+    assert run() == sorted(first + second, key=str)
+
+
+def test_scraper_file_without_plates_is_an_error(spark, scratch):
+    from haulage.sources.scraper import csv_lines, scraper_fields
+
+    with open(f"{scratch}/a.csv", "w") as file:
+        file.write("kennzeichen,source_url\nAB1,u\n")
+    with pytest.raises(Exception, match="no plate column in"):
+        scraper_fields(csv_lines(spark.read, scratch)).collect()
