@@ -44,6 +44,8 @@ COORDINATES = 32
 MISSED = 1e-6
 LIST_ROWS = 2000
 BLOCK_ROWS = 500
+#: Up to so many cluster members (some 50 MB) are sent to the texts; of more, the texts are shuffled.
+MEMBERS_SENT = 1_000_000
 #: How often large clusters are dealt into blocks.
 DEALS = 3
 _PAIRS_AT_ONCE = 1 << 18
@@ -276,10 +278,13 @@ def near_duplicates(
     unseen = prefix.where(F.col("at.n") > LIST_ROWS).select(F.col("at.first").alias("src"), F.col("doc").alias("dst"))
     clusters = connected_components(collisions.union(unseen)).checkpoint()
 
-    texts = lambda members: (
-        docs.join(members, "doc").repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right", "doc")
-        .mapInArrow(_alike(words, percent), "src long, dst long"))
-    groups = connected_components(_confirmed(clusters.withColumnsRenamed({"node": "doc", "component": "cluster"}), texts))
+    def links_within(members: DataFrame) -> DataFrame:
+        members = members.checkpoint()
+        texts = docs.join(F.broadcast(members) if members.count() <= MEMBERS_SENT else members, "doc")
+        blocks = texts.repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right", "doc")
+        return blocks.mapInArrow(_alike(words, percent), "src long, dst long")
+
+    groups = connected_components(_confirmed(clusters.withColumnsRenamed({"node": "doc", "component": "cluster"}), links_within))
     largest = F.max_by(F.struct(*key), F.struct(*key)).alias("s")
     per_doc = sketches.groupBy("doc").agg(largest).select("doc", "s.*")
     component = F.coalesce("component", "first", "doc")

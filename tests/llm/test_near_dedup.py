@@ -55,6 +55,7 @@ def test_same_groups_as_brute_force(documents):
 def test_large_groups_are_split_into_lists_and_blocks(documents, monkeypatch):
     monkeypatch.setattr(near_dedup, "LIST_ROWS", 10)
     monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(near_dedup, "MEMBERS_SENT", 100)
     rows = list(family(random.Random(8), 0, 60, 80, 5))
     assert found(near_duplicates(documents(rows))) == brute_force(rows)
 
