@@ -132,13 +132,17 @@ def report_file_name(today: dt.date) -> str:
 
 def run_daily_service_report(spark: SparkSession, base: str, out_folder: str, ledger_path: str,
                              email: str = REPORT_EMAIL, today: dt.date = REPORT_TODAY,
-                             zone: str = REPORT_ZONE) -> str:
+                             zone: str = REPORT_ZONE, rows_path: str | None = None) -> str:
     """Build the report, write it as one workbook named after yesterday (also
     when it has no rows) and append (start time, 1) to the run ledger, or
-    (start time, 0) when anything fails. Returns the workbook path."""
+    (start time, 0) when anything fails. Returns the workbook path. With
+    ``rows_path`` the rows are also stored there as Parquet."""
     started = dt.datetime.now(dt.timezone.utc)
     try:
         report = daily_service_report(Tables(spark, base), email, today, zone)
+        if rows_path:
+            report.write.parquet(rows_path)
+            report = spark.read.schema(report.schema).parquet(rows_path)
         name = report_file_name(today)
         book = report.withColumn("_book", F.lit(name))
         written = write_workbooks(book, ["_book"], out_folder, "_book", order=["order_done_time", "name"]).collect()
@@ -180,8 +184,8 @@ def write_backfill(spark: SparkSession, backfill: DataFrame, path: str, ledger_p
 def daily_service_report_query(spark: SparkSession, base: str) -> DataFrame:
     """Write the workbook and its ledger row to a new folder and return the report's rows."""
     root = f"{checkpoint_root(spark)}/daily_service_report/{stamp()}"
-    run_daily_service_report(spark, base, f"{root}/reports", f"{root}/ledger")
-    return daily_service_report(Tables(spark, base))
+    run_daily_service_report(spark, base, f"{root}/reports", f"{root}/ledger", rows_path=f"{root}/rows")
+    return spark.read.parquet(f"{root}/rows")
 
 
 def service_report_backfill_query(spark: SparkSession, base: str) -> DataFrame:
