@@ -107,17 +107,28 @@ def stored_attachments(spark: SparkSession, store: str) -> DataFrame:
     return files.where(ident != "").select(ident.cast("bigint").alias("attachment_id"), "length", "path")
 
 
-def collect_attachments(spark: SparkSession, manifest: DataFrame, store: str, target: str) -> DataFrame:
-    """Copy each manifest attachment's stored file (found by attachment id)
-    to ``target`` under its final name, and flag missing ones.
-
-    Returns one row per manifest row: order_id, attachment_id, final_name,
-    found, length, saved_path. Copies run in parallel on the executors
-    through ``pyarrow.fs`` (any shared file system); a manifest row without
-    a final name or without a stored file is reported and not copied.
+def collect_attachments(spark: SparkSession, manifest: DataFrame, store: str | DataFrame, target: str) -> DataFrame:
+    """Save each manifest attachment's stored file (found by attachment id)
+    in ``target`` under its final name, and flag missing ones.
+
+    ``store`` is a folder (:func:`stored_attachments`) or a table with
+    ``attachment_id`` and ``content``. Spark lists a folder's files on the
+    driver, so millions of files are better kept as a table. A NULL content
+    counts as missing, an empty one as found.
+
+    Returns one row per distinct manifest row: order_id, attachment_id,
+    final_name, found, length, saved_path. Files are written in parallel on
+    the executors through ``pyarrow.fs`` (any shared file system); a manifest
+    row without a final name or without a stored file is reported and not
+    saved. Where several rows share a name, each file gets a folder of its own.
     """
-    stored = stored_attachments(spark, store).dropDuplicates(["attachment_id"])
-    joined = manifest.join(stored, "attachment_id", "left")
+    if isinstance(store, str):
+        stored = stored_attachments(spark, store).withColumn("content", F.lit(None).cast("binary"))
+    else:
+        stored = store.where(F.col("content").isNotNull()).select(
+            "attachment_id", F.octet_length("content").cast("bigint").alias("length"), F.lit(None).cast("string").alias("path"), "content")
+    wanted = _with_places(manifest.select("order_id", "attachment_id", "final_name").distinct())
+    joined = wanted.join(stored.dropDuplicates(["attachment_id"]) if isinstance(store, str) else stored, "attachment_id", "left")
     schema = T.StructType([
         T.StructField("order_id", T.LongType()), T.StructField("attachment_id", T.LongType()),
         T.StructField("final_name", T.StringType()), T.StructField("found", T.BooleanType()),
@@ -125,39 +136,58 @@ def collect_attachments(spark: SparkSession, manifest: DataFrame, store: str, ta
     ])
     target_uri = target.rstrip("/")
 
-    def copy(batches):
-        import pandas as pd
+    def read(src: str) -> bytes:
         from pyarrow import fs as pafs
 
-        dst_fs, dst_root = pafs.FileSystem.from_uri(target_uri)
-        dst_fs.create_dir(dst_root, recursive=True)
-        source_fs = {}
-        for pdf in batches:
+        if src.startswith("file:"):
+            source, path = pafs.LocalFileSystem(), "/" + src[len("file:"):].lstrip("/")
+        else:
+            source, path = pafs.FileSystem.from_uri(src)
+        with source.open_input_stream(path) as file:
+            return file.read()
+
+    def save(batches):
+        import pyarrow as pa
+        from pyarrow import fs as pafs
+
+        files, root = pafs.FileSystem.from_uri(target_uri)
+        files.create_dir(root, recursive=True)
+        for batch in batches:
             saved = []
-            for src, name in zip(pdf["path"], pdf["final_name"]):
-                if src is None or name is None or pd.isna(src) or pd.isna(name):
+            for row in range(batch.num_rows):
+                place, path, content, length = (batch[c][row] for c in ("place", "path", "content", "length"))
+                if not (place.is_valid and length.is_valid):
                     saved.append(None)
                     continue
-                scheme = src.split(":", 1)[0]
-                if scheme not in source_fs:
-                    source_fs[scheme] = pafs.FileSystem.from_uri(src)[0]
-                src_fs = source_fs[scheme]
-                if scheme == "file":
-                    src_path = "/" + src[len("file:"):].lstrip("/")
-                else:
-                    src_path = pafs.FileSystem.from_uri(src)[1]
-                safe = str(name).replace("/", "_")
-                with src_fs.open_input_stream(src_path) as fin, \
-                        dst_fs.open_output_stream(f"{dst_root}/{safe}") as fout:
-                    fout.write(fin.read())
-                saved.append(f"{target_uri}/{safe}")
-            yield pd.DataFrame({
-                "order_id": pdf["order_id"], "attachment_id": pdf["attachment_id"],
-                "final_name": pdf["final_name"], "found": pdf["path"].notna(),
-                "length": pdf["length"], "saved_path": saved,
-            })
-
-    return joined.select("order_id", "attachment_id", "final_name", "path", "length").mapInPandas(copy, schema)
+                place = place.as_py()
+                if "/" in place:
+                    files.create_dir(f"{root}/{place.split('/')[0]}", recursive=True)
+                with files.open_output_stream(f"{root}/{place}") as out:
+                    out.write(read(path.as_py()) if path.is_valid else content.as_buffer())
+                saved.append(f"{target_uri}/{place}")
+            yield pa.RecordBatch.from_arrays(
+                [batch["order_id"], batch["attachment_id"], batch["final_name"], batch["length"].is_valid(), batch["length"],
+                 pa.array(saved, pa.string())], schema.names)
+
+    return joined.select("order_id", "attachment_id", "final_name", "place", "length", "path", "content").mapInArrow(save, schema)
+
+
+def _with_places(wanted: DataFrame) -> DataFrame:
+    """Add ``place``, where a file goes below the target folder; no two rows have the same.
+
+    That is the final name. What a file system can't hold is altered: slashes,
+    a name of dots only, an empty one or one of more than 255 bytes. Names
+    that then occur several times, or look like such a folder, get a folder.
+    """
+    name = F.regexp_replace("final_name", r"[/\x00]", "_")
+    name = F.when(name.rlike(r"^\.{0,2}$"), F.concat(F.lit("_"), name)).otherwise(name)
+    name = F.when(F.octet_length(name) > 255, F.concat(F.left(name, F.lit(30)), F.lit("_"), F.right(name, F.lit(30)))).otherwise(name)
+    own = F.concat_ws("-", "order_id", "attachment_id")
+    named = wanted.withColumn("name", name)
+    shared = named.where("name IS NOT NULL").groupBy("name").agg(F.count("*").alias("rows")).where("rows > 1")
+    apart = F.col("rows").isNotNull() | F.col("name").rlike("^[0-9-]+$")
+    return named.join(shared, "name", "left").withColumn("place", F.when(apart, F.concat(own, F.lit("/"), "name")).otherwise(F.col("name"))) \
+        .drop("name", "rows")
 
 
 # ---------------------------------------------------------------------------
@@ -179,6 +209,13 @@ def attachment_manifest_full_query(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(manifest.schema).parquet(folder).select(*MANIFEST_COLUMNS)
 
 
+def attachment_collection_query(spark: SparkSession, base: str) -> DataFrame:
+    """Save the files of all qualifying orders in a new folder below the checkpoint root."""
+    t = Tables(spark, base)
+    manifest = attachment_manifest_full(t.sales_order, t.order_attachment)
+    return collect_attachments(spark, manifest, t.attachment_file, f"{checkpoint_root(spark)}/attachments/{stamp()}")
+
+
 def attachment_coverage_query(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return attachment_coverage(t.sales_order, t.order_attachment)

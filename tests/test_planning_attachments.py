@@ -119,6 +119,27 @@ def test_collect_attachments_flags_missing(spark, scratch):
     assert got[9].found and got[9].saved_path is None
 
 
+def test_files_kept_as_a_table_are_saved_apart(spark, scratch):
+    """Two orders use one name, and some names are no file names."""
+    long_name = "a" * 300 + ".pdf"
+    wanted = [(1, 7, "same.pdf"), (2, 8, "same.pdf"), (2, 8, "same.pdf"), (3, 7, "../up.pdf"), (3, 8, ".."), (4, 9, "empty"),
+              (4, 10, "null"), (5, 7, long_name), (5, 11, "missing"), (6, 7, "1-7"), (6, 8, None)]
+    manifest = spark.createDataFrame(wanted, "order_id bigint, attachment_id bigint, final_name string")
+    files = {7: b"seven", 8: b"\x00eight", 9: b"", 10: None}
+    table = spark.createDataFrame(list(files.items()), "attachment_id bigint, content binary")
+    got = at.collect_attachments(spark, manifest, table, f"file://{scratch}/out").collect()
+    assert sorted((r.order_id, r.attachment_id) for r in got) == sorted({w[:2] for w in wanted})
+    paths = [r.saved_path.removeprefix("file://") for r in got if r.saved_path]
+    assert len({os.path.realpath(p) for p in paths}) == len(paths) == 7
+    for r in got:
+        content = files.get(r.attachment_id)
+        assert r.found == (content is not None) and r.length == (None if content is None else len(content))
+        assert (r.saved_path is not None) == (r.found and r.final_name is not None)
+        if r.saved_path:
+            path = os.path.realpath(r.saved_path.removeprefix("file://"))
+            assert path.startswith(f"{os.path.realpath(scratch)}/out/") and open(path, "rb").read() == content
+
+
 def test_attachment_coverage_matches_reference_sql(spark, sf001, duck_sf001):
     assert_same_rows(at.attachment_coverage_query(spark, sf001), duck_sf001, at.ATTACHMENT_COVERAGE_SQL)
 
