@@ -19,23 +19,36 @@ MAX_COLUMNS = 60
 
 def csv_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Lines of all CSV files below ``path``, header lines included: ``file``,
-    ``start`` (where the line's split begins), ``modified`` and ``fields``."""
-    names = [f"_{i}" for i in range(MAX_COLUMNS + 1)]
-    lines = reader.schema(", ".join(f"{n} STRING" for n in names)) \
-        .options(escape='"', recursiveFileLookup="true").csv(path)
-    return lines.select(
+    ``start`` (where the line's split begins), ``modified`` and ``text``."""
+    return reader.option("recursiveFileLookup", "true").text(path).where(F.col("value").rlike(r"[^\x00-\x20]")).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        F.col("_metadata.file_modification_time").alias("modified"), F.array(*names).alias("fields"))
+        F.col("_metadata.file_modification_time").alias("modified"), F.col("value").alias("text"))
+
+
+def _fields(text: str, columns: int) -> Column:
+    """The first fields of a CSV line as an array."""
+    names = [f"_{i}" for i in range(columns)]
+    parsed = F.from_csv(text, ", ".join(f"{n} STRING" for n in names), {"escape": '"'})
+    return F.array(*[parsed[n] for n in names])
 
 
 def under_headers(lines: DataFrame) -> DataFrame:
-    """The data lines of :func:`csv_lines`, each with its file's first line as ``header``."""
+    """The data lines of :func:`csv_lines` as ``fields``, each with its file's first line as ``header``.
+
+    Headers are found first, without taking other lines apart, so that these
+    are only read as far as the widest header goes.
+    """
     numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    first = numbered.where(F.col("start") == 0).groupBy("file").agg(F.min(F.struct("line", "fields")).alias("first"))
+    first = numbered.where(F.col("start") == 0).groupBy("file").agg(F.min(F.struct("line", "text")).alias("first")) \
+        .select("file", F.col("first.line").alias("header_line"), _fields("first.text", MAX_COLUMNS + 1).alias("header"))
     too_wide = F.raise_error(F.concat(F.lit(f"more than {MAX_COLUMNS} columns in "), "file"))
-    header = F.when(F.get("first.fields", F.lit(MAX_COLUMNS)).isNull(), F.col("first.fields")).otherwise(too_wide)
-    return numbered.join(first.select("file", "first.line", header.alias("header")).withColumnRenamed("line", "header_line"), "file") \
-        .where(F.col("line") != F.col("header_line")).drop("line", "header_line")
+    header = F.when(F.get("header", F.lit(MAX_COLUMNS)).isNull(), F.col("header")).otherwise(too_wide)
+    first = first.withColumn("header", header).checkpoint()
+    last_named = F.array_max(F.transform("header", lambda name, place: F.when(name.isNotNull(), place + 1)))
+    widest = first.agg(F.max(last_named)).first()[0] or 1
+    # One row per file: sent to the lines, so that a large file isn't joined by one task.
+    return numbered.join(F.broadcast(first), "file").where(F.col("line") != F.col("header_line")) \
+        .withColumn("fields", _fields("text", widest)).drop("line", "header_line", "text")
 
 
 def _field(name: str) -> Column:

@@ -182,3 +182,18 @@ def test_scraper_file_without_plates_is_an_error(spark, scratch):
         file.write("kennzeichen,source_url\nAB1,u\n")
     with pytest.raises(Exception, match="no plate column in"):
         scraper_fields(csv_lines(spark.read, scratch)).collect()
+
+
+def test_scraper_lines_are_joined_where_they_are_read(spark, scratch):
+    """Files of different widths; blank lines and quoted fields are as in any CSV file."""
+    from haulage.sources.scraper import csv_lines, scraper_fields
+
+    with open(f"{scratch}/1.csv", "w") as file:
+        file.write('\n \t\nnumeris,queue_no\n"A ""1"", b",3\n\n" c",\n')
+    with open(f"{scratch}/2.csv", "w") as file:
+        file.write("x,vehicle_type,plate\n1,truck,D4,extra\n2\n")
+    rows = scraper_fields(csv_lines(spark.read, scratch))
+    assert sorted(((r.plate, r.queue_no, r.vehicle_type) for r in rows.collect()), key=str) == sorted(
+        [('A "1", b', 3, None), (" c", None, None), ("D4", None, "truck"), (None, None, None)], key=str)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "simple")
+    assert "hashpartitioning" not in plan and "_60" not in plan
