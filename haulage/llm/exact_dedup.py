@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm.rows import once_each
-
 SMALLEST, LARGEST = F.min, F.max
 
+#: Most rows of ids and hashes that are sent to all executors (about 100 bytes each).
+ROWS_SENT = 300_000
+
 
 def content_hash(text: Column) -> Column:
     """128 bits that stand for a text."""
@@ -71,10 +72,23 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows without an id stay, rows that are equal in id and text stay once,
     and different texts under one id are judged each.
     """
-    found = exact_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_sha256")).distinct()
-    digest = F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)
-    left = docs.withColumn("_digest", digest).join(found, (F.col(id_col) == F.col("_id")) & (F.col("_digest") == F.col("_sha256")), "left_anti")
-    return once_each(left.select(docs.columns), id_col, text_col)
+    found = (
+        exact_duplicates(docs, id_col, text_col).where(F.col(id_col).isNotNull())
+        .groupBy(F.col(id_col).alias("_id"), F.unhex("text_sha256").alias("_sha256")).agg(F.min("kept").alias("_kept"), F.count("*").alias("_rows"))
+        .where("NOT _kept OR _rows > 1").drop("_rows").checkpoint()
+    )
+    rows = docs.withColumn("_digest", F.unhex(F.sha2(F.coalesce(F.col(text_col).cast("string"), F.lit("")), 256)))
+    same = (F.col(id_col) == F.col("_id")) & (F.col("_digest") == F.col("_sha256"))
+    left = rows.join(_sent_if_few(found), same, "left_anti").select(docs.columns)
+    repeated = found.where("_kept")
+    if repeated.isEmpty():
+        return left
+    return left.unionByName(rows.join(_sent_if_few(repeated), same, "left_semi").select(docs.columns).dropDuplicates([id_col, text_col]))
+
+
+def _sent_if_few(found: DataFrame) -> DataFrame:
+    """``found``, marked to be sent to the documents if it's small, so that whole texts aren't shuffled."""
+    return F.broadcast(found) if found.count() <= ROWS_SENT else found
 
 
 def exact_duplicates_query(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -38,3 +38,9 @@ def test_first_copy_stays(documents):
     left = drop_exact_duplicates(docs)
     assert left.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in left.collect()) == [0, 1, 3]
+
+
+def test_few_copies_are_dropped_without_shuffling_texts(spark, documents):
+    docs = documents([(1, "a"), (2, "a"), (3, "b")])
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(drop_exact_duplicates(docs)._jdf.queryExecution(), "simple")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
