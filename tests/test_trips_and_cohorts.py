@@ -1,8 +1,9 @@
-"""Border trips, double bookings, retention cohorts and lead alerts."""
+"""Border trips, double bookings, retention cohorts, lead alerts and busy plates."""
 
 import datetime as dt
 import os
 import shutil
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -79,3 +80,22 @@ def test_lead_alerts_come_once_across_restarts(spark, sf0001, scratch):
         F.array_sort(F.collect_set("tl_carrier")))
     found = alerts.select("plate", "lead_group", "carriers").collect()
     assert found and sorted(map(tuple, found)) == sorted(map(tuple, wanted.collect()))
+
+
+def test_a_busy_plate_is_joined_in_many_tasks(spark):
+    seen = [{"plate": "P1", "scraped_at": at(1, minute=minute)} for minute in range(60)]
+    lines = [{"id": i, "plate_number": "P1", "partner_id": 1} for i in (1, 2)]
+    known = {"sighting": seen, "transport_line": lines, "partner": [{"id": 1, "name": "carrier"}]}
+    names = ("sighting", "sales_order", "invoice_line", "transport_line", "partner", "ref_code", "external_registry")
+    tables = SimpleNamespace(**{name: rows(spark, name, *known.get(name, [])) for name in names})
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = sightings.sighting_lead_segmentation(tables).select("scraped_at", "transport_line_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted((r.scraped_at.minute, r.transport_line_id) for r in found) == [(m, i) for m in range(60) for i in (1, 2)]
+    assert len({r.task for r in found}) > 4
